@@ -8,3 +8,14 @@ Every operator is a ``DataFrame -> DataFrame`` function.
 """
 
 __all__ = ["session", "sources", "functions", "operators", "plans", "streaming"]
+
+import sys as _sys
+
+try:
+    # Ship this package's functions to Python workers by value, so Arrow and
+    # pandas kernels run on executors that do not have the package installed.
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except Exception:  # pragma: no cover - older pyspark without the hook
+    pass
