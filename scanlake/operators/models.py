@@ -66,8 +66,9 @@ def cross_validated(pipeline, grid, train: DataFrame, metric: str, parallelism:
     """Fit the grid over the fold column; return (best model, scores per setting). Defaults on failure."""
     ev = MulticlassClassificationEvaluator(labelCol="label_d", predictionCol="prediction", metricName=metric)
     try:
+        n_folds = int(train.agg(F.max("fold")).first()[0]) + 1
         cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=ev, foldCol="fold",
-                            parallelism=parallelism, seed=42)
+                            numFolds=n_folds, parallelism=parallelism, seed=42)
         m = cv.fit(train)
         return m.bestModel, list(m.avgMetrics)
     except Exception as exc:  # search failed: refit with default parameters
@@ -140,14 +141,27 @@ class KernelMap(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, D
             return out.drop("_gx")
         d, m = self.getOrDefault(self.dim), self.getOrDefault(self.components)
         rng = np.random.default_rng(42)
-        w = rng.normal(0.0, math.sqrt(2 * g), size=(m, d))
+        w = rng.normal(0.0, math.sqrt(2 * g), size=(d, m))
         b = rng.uniform(0, 2 * math.pi, size=m)
-        xs = df.withColumn("_x", x)
-        feats = F.array(*[
-            F.lit(math.sqrt(2.0 / m)) * F.cos(F.aggregate(F.zip_with("_x", F.array(*[F.lit(float(v)) for v in w[i]]),
-                                                                    lambda a, c: a * c), F.lit(float(b[i])), lambda s, t: s + t))
-            for i in range(m)])
-        return xs.withColumn(self.getOutputCol(), array_to_vector(feats)).drop("_x")
+        return df.withColumn(self.getOutputCol(), array_to_vector(_fourier_features(w, b)(x)))
+
+
+def _fourier_features(w, b):
+    """Arrow-batched random Fourier map sqrt(2/m) * cos(x W + b) of a column of equal-length arrays."""
+    import numpy as np
+    import pandas as pd
+    from pyspark.sql.functions import pandas_udf
+
+    scale = math.sqrt(2.0 / w.shape[1])
+
+    @pandas_udf("array<double>")
+    def rff(xs: pd.Series) -> pd.Series:
+        if len(xs) == 0:
+            return pd.Series([], dtype=object)
+        x = np.vstack(xs.to_numpy())
+        return pd.Series(list(scale * np.cos(x @ w + b)))
+
+    return rff
 
 
 def svm_pipeline(dim: int, weights: bool = True):
@@ -156,11 +170,11 @@ def svm_pipeline(dim: int, weights: bool = True):
     svc = LinearSVC(featuresCol="mapped", labelCol="label_d")
     if weights:
         svc.setWeightCol("weight")
-    ovr = OneVsRest(classifier=svc, featuresCol="mapped", labelCol="label_d", predictionCol="svm_prediction",
-                    rawPredictionCol="margins")
+    ovr = OneVsRest(classifier=svc, featuresCol="mapped", labelCol="label_d", predictionCol="svm_prediction")
     if weights:
         ovr.setWeightCol("weight")
-    calib = LogisticRegression(featuresCol="margins", labelCol="label_d")
+    # logistic calibration of the one-vs-rest margins (the OvR model's raw prediction vector)
+    calib = LogisticRegression(featuresCol="rawPrediction", labelCol="label_d", rawPredictionCol="calibrated_raw")
     return Pipeline(stages=[scaler, kmap, ovr, calib]), kmap, svc
 
 
@@ -176,15 +190,12 @@ def svm_classifier(train: DataFrame, test: DataFrame, cs=(0.1, 1, 10, 100), kern
     var = tr.select(F.explode("features").alias("v")).agg(F.var_pop("v")).first()[0] or 1.0
     gvals = sorted({(1.0 / (d * var) if g == "scale" else 1.0 / d if g == "auto" else float(g)) for g in gammas})
     pipe, kmap, svc = svm_pipeline(d)
-    best, best_score = None, -1.0
+    grid = []
     for kern in kernels:
-        gb = ParamGridBuilder().addGrid(kmap.kernel, [kern]).addGrid(svc.regParam, [1.0 / (c * n) for c in cs])
-        if kern != "linear":
-            gb = gb.addGrid(kmap.gamma, gvals)
-        model, scores = cross_validated(pipe, gb.build(), tr, "accuracy")
-        s = max(scores) if scores else 0.0
-        if best is None or s > best_score:
-            best, best_score = model, s
+        for g in (gvals if kern != "linear" else [1.0]):
+            for c in cs:
+                grid.append({kmap.kernel: kern, kmap.gamma: g, svc.regParam: 1.0 / (c * n)})
+    best, _ = cross_validated(pipe, grid, tr, "accuracy", parallelism=8)
     return predictions(best, ml_frame(test)), best
 
 
