@@ -71,3 +71,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def output_dir(spark: SparkSession, job: str) -> str:
+    """Folder for a job's written tables and reports.
+
+    ``spark.scanlake.output.dir`` names the shared output root; without it the
+    job writes beside the checkpoints, under ``<checkpoint dir>/../outputs``.
+    """
+    root = spark.conf.get("spark.scanlake.output.dir", None)
+    if not root:
+        ckpt = ensure_checkpoint_dir(spark).rstrip("/")
+        root = ckpt.rsplit("/", 1)[0] + "/outputs"
+    return f"{root.rstrip('/')}/{job}"
