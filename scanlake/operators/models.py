@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
 from pyspark.ml import Estimator, Model, Pipeline, Transformer
 from pyspark.ml.classification import LinearSVC, LogisticRegression, OneVsRest, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
@@ -149,7 +150,6 @@ class KernelMap(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, D
 def _fourier_features(w, b):
     """Arrow-batched random Fourier map sqrt(2/m) * cos(x W + b) of a column of equal-length arrays."""
     import numpy as np
-    import pandas as pd
     from pyspark.sql.functions import pandas_udf
 
     scale = math.sqrt(2.0 / w.shape[1])
@@ -167,14 +167,16 @@ def _fourier_features(w, b):
 def svm_pipeline(dim: int, weights: bool = True):
     scaler = StandardScaler(inputCol="vec", outputCol="scaled", withMean=True, withStd=True)
     kmap = KernelMap(inputCol="scaled", outputCol="mapped", dim=dim)
-    svc = LinearSVC(featuresCol="mapped", labelCol="label_d")
+    # a solver tolerance of 1e-4 (the default is 1e-6) keeps each of the many one-vs-rest fits short
+    svc = LinearSVC(featuresCol="mapped", labelCol="label_d", tol=1e-4)
     if weights:
         svc.setWeightCol("weight")
     ovr = OneVsRest(classifier=svc, featuresCol="mapped", labelCol="label_d", predictionCol="svm_prediction")
     if weights:
         ovr.setWeightCol("weight")
     # logistic calibration of the one-vs-rest margins (the OvR model's raw prediction vector)
-    calib = LogisticRegression(featuresCol="rawPrediction", labelCol="label_d", rawPredictionCol="calibrated_raw")
+    calib = LogisticRegression(featuresCol="rawPrediction", labelCol="label_d", rawPredictionCol="calibrated_raw",
+                               tol=1e-4)
     return Pipeline(stages=[scaler, kmap, ovr, calib]), kmap, svc
 
 
