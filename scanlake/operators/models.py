@@ -171,7 +171,9 @@ def svm_pipeline(dim: int, weights: bool = True):
     svc = LinearSVC(featuresCol="mapped", labelCol="label_d", tol=1e-4)
     if weights:
         svc.setWeightCol("weight")
-    ovr = OneVsRest(classifier=svc, featuresCol="mapped", labelCol="label_d", predictionCol="svm_prediction")
+    # binary fits are latency-bound on small inputs: fit the classes concurrently
+    ovr = OneVsRest(classifier=svc, featuresCol="mapped", labelCol="label_d", predictionCol="svm_prediction",
+                    parallelism=3)
     if weights:
         ovr.setWeightCol("weight")
     # logistic calibration of the one-vs-rest margins (the OvR model's raw prediction vector)
@@ -197,7 +199,7 @@ def svm_classifier(train: DataFrame, test: DataFrame, cs=(0.1, 1, 10, 100), kern
         for g in (gvals if kern != "linear" else [1.0]):
             for c in cs:
                 grid.append({kmap.kernel: kern, kmap.gamma: g, svc.regParam: 1.0 / (c * n)})
-    best, _ = cross_validated(pipe, grid, tr, "accuracy", parallelism=8)
+    best, _ = cross_validated(pipe, grid, tr, "accuracy", parallelism=16)
     return predictions(best, ml_frame(test)), best
 
 
