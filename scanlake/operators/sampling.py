@@ -38,9 +38,9 @@ def class_distribution(rows: DataFrame, split_col: str = "split", label_col: str
 def class_weights(rows: DataFrame, label_col: str = "label") -> DataFrame:
     """Balanced weights n / (K * n_c)."""
     counts = rows.groupBy(label_col).agg(F.count(F.lit(1)).alias("n"))
-    tot = counts.agg(F.sum("n").alias("_total"), F.count(F.lit(1)).alias("_k"))
-    return (counts.crossJoin(F.broadcast(tot))  # one-row totals
-                  .select(label_col, "n", (F.col("_total") / (F.col("_k") * F.col("n"))).alias("weight")))
+    tot = counts.agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("k")).first()  # two numbers
+    total, k = tot["total"] or 0, tot["k"] or 0
+    return counts.select(label_col, "n", (F.lit(float(total)) / (F.lit(k) * F.col("n"))).alias("weight"))
 
 
 def sampling_targets(counts: dict[int, int], ratio: float = 0.8, focus: int | None = None) -> list[tuple]:

@@ -173,8 +173,8 @@ def area_profile(regions: DataFrame) -> DataFrame:
 def recommend_slice_range(profile: DataFrame, share: float = 0.7) -> DataFrame:
     """Peak plane and the first and last plane whose mean area exceeds 70% of the peak's."""
     peak = profile.agg(F.min_by("z", F.struct(-F.col("mean_area"), F.col("z"))).alias("peak_z"),
-                       F.max("mean_area").alias("peak_area"))
-    j = profile.crossJoin(F.broadcast(peak))  # one-row peak
+                       F.max("mean_area").alias("peak_area")).first()  # one row
+    j = profile.withColumn("peak_z", F.lit(peak["peak_z"])).withColumn("peak_area", F.lit(peak["peak_area"]))
     return (j.groupBy("peak_z", "peak_area")
              .agg(F.min(F.when(F.col("mean_area") > share * F.col("peak_area"), F.col("z"))).alias("first_z"),
                   F.max(F.when(F.col("mean_area") > share * F.col("peak_area"), F.col("z"))).alias("last_z"))

@@ -212,11 +212,12 @@ def write_splits(splits: DataFrame, out_dir: str, key: str = "scan_id") -> None:
 
 def choose_label_scheme(rows: DataFrame, split_col: str = "split", cdr_col: str = "cdr") -> DataFrame:
     """'binary', 'three_class' or 'unchanged' from the CDR values present in train and test."""
-    t = rows.filter(F.col(split_col) == TEST)
-    r = rows.filter(F.col(split_col) == TRAIN)
-    ts = t.agg(F.countDistinct(cdr_col).alias("test_classes"), F.max((F.col(cdr_col) == 0.5).cast("int")).alias("_t05"))
-    rs = r.agg(F.countDistinct(cdr_col).alias("train_classes"), F.max((F.col(cdr_col) == 0.5).cast("int")).alias("_r05"))
-    j = ts.crossJoin(rs)  # two one-row summaries
+    test, train = F.col(split_col) == TEST, F.col(split_col) == TRAIN
+    half_cdr = (F.col(cdr_col) == 0.5).cast("int")
+    j = rows.agg(F.countDistinct(F.when(test, F.col(cdr_col))).alias("test_classes"),
+                 F.max(F.when(test, half_cdr)).alias("_t05"),
+                 F.countDistinct(F.when(train, F.col(cdr_col))).alias("train_classes"),
+                 F.max(F.when(train, half_cdr)).alias("_r05"))
     half = F.coalesce(F.col("_t05"), F.lit(0)) + F.coalesce(F.col("_r05"), F.lit(0)) > 0
     scheme = (F.when((F.col("test_classes") <= 2) | ((F.col("train_classes") > 2) & (F.col("_r05") == 1)), "binary")
                .when(half, "three_class").otherwise("unchanged"))

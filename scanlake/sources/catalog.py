@@ -163,9 +163,9 @@ def missing_scans(clinical: DataFrame, slices: DataFrame) -> DataFrame:
     """Clinical sessions with no stored volume, with both distinct counts."""
     c = clinical.select("scan_id").distinct()
     d = slices.select(norm_id("scan_id").alias("scan_id")).distinct()
-    counts = c.agg(F.count(F.lit(1)).alias("n_clinical")).crossJoin(
-        d.agg(F.count(F.lit(1)).alias("n_on_disk")))  # two one-row counts
-    return c.join(d, "scan_id", "left_anti").crossJoin(F.broadcast(counts))
+    n_clinical, n_on_disk = c.count(), d.count()
+    return c.join(d, "scan_id", "left_anti").select(
+        "scan_id", F.lit(n_clinical).cast("long").alias("n_clinical"), F.lit(n_on_disk).cast("long").alias("n_on_disk"))
 
 
 def processing_status(sessions: DataFrame, clinical: DataFrame, catalog: DataFrame) -> DataFrame:

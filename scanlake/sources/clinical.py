@@ -42,8 +42,8 @@ def clinical_ingest(sessions: DataFrame) -> DataFrame:
     without ratings are dropped.
     """
     w = latest_versions(sessions).withColumn("cdr_value", cdr_number("cdr"))
-    med = w.agg(F.median("ses").alias("_ses_median"))
-    out = (w.crossJoin(F.broadcast(med))  # one-row median, broadcast
+    med = w.agg(F.median("ses")).first()[0]  # one number
+    out = (w.withColumn("_ses_median", F.lit(med).cast("double"))
              .withColumn("ses_imputed", F.col("ses").isNull())
              .withColumn("ses", F.coalesce(F.col("ses"), F.col("_ses_median")))
              .filter(F.col("mmse").isNotNull() & F.col("cdr_value").isNotNull())
