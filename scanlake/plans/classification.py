@@ -153,7 +153,7 @@ def baseline_classification(spark: SparkSession, root: str, models=MODELS, k: in
     if pred is None:
         pred = spark.createDataFrame([], "model string, scan_id string, label int, prediction int, "
                                          "probability array<double>")
-    stamped = pred.withColumn("run_id", F.lit(run_id))
+    stamped = pred.withColumn("run_id", F.lit(run_id)).withColumn("scored_at", F.current_timestamp())
     stamped.write.mode("overwrite").parquet(f"{run_dir}/predictions")
     write_evaluation_reports(stamped, f"{run_dir}/evaluation", list(failed))
     out = spark.read.parquet(f"{run_dir}/predictions").select(*OUTPUT)
