@@ -43,10 +43,14 @@ def scaled(long: DataFrame, train_ids: DataFrame) -> DataFrame:
     return standardize_features(long, train_ids)
 
 
-def sample_train(rows: DataFrame, method: str, focus: int | None = None) -> DataFrame:
-    """Resample train rows (id, label, features) by ``method``; ids stay unique."""
+def sample_train(rows: DataFrame, method: str, focus: int | None = None) -> tuple[DataFrame, list[int]]:
+    """Resample train rows (id, label, features) by ``method``; ids stay unique.
+
+    Also returns the classes a synthetic sampler left unchanged because they
+    have too few rows.
+    """
     if method == "none":
-        return rows
+        return rows, []
     if method in ("oversample", "undersample", "median"):
         fn = {"oversample": sampling.oversample, "undersample": sampling.undersample,
               "median": sampling.resample_to_median}[method]
@@ -54,17 +58,18 @@ def sample_train(rows: DataFrame, method: str, focus: int | None = None) -> Data
         draw = F.col("draw") if "draw" in drawn.columns else F.lit(0)
         d = drawn.select(F.col("scan_id").alias("id"), draw.alias("_d"))
         return (d.join(rows, "id").select(F.concat_ws("#", "id", F.col("_d").cast("string")).alias("id"),
-                                          "label", "features"))
+                                          "label", "features")), []
     targets = neighbors.train_targets(rows, focus=focus)
     if method == "smote":
-        out, _ = neighbors.smote(rows, targets)
+        out, small = neighbors.smote(rows, targets)
     elif method == "smote_tomek":
-        out = neighbors.tomek_clean(neighbors.smote(rows, targets)[0])
+        out, small = neighbors.smote(rows, targets)
+        out = neighbors.tomek_clean(out)
     elif method == "adasyn":
-        out, _ = neighbors.adasyn(rows, targets)
+        out, small = neighbors.adasyn(rows, targets)
     else:
         raise ValueError(f"unknown sampling method {method!r}")
-    return out.select(F.col("row_id").cast("string").alias("id"), "label", "features")
+    return out.select(F.col("row_id").cast("string").alias("id"), "label", "features"), small
 
 
 def standardize_rows(train: DataFrame, others: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -141,10 +146,12 @@ def baseline_classification(spark: SparkSession, root: str, models=MODELS, k: in
     train = vec.filter(F.col("split") == TRAIN).select(F.col("scan_id").alias("id"), "label", "features")
     test = vec.filter(F.col("split") == TEST).select("scan_id", "label", "features")
     before = sampling.class_counts(train)
-    sampled = cut_lineage(sample_train(train, method, focus))
+    sampled, too_small = sample_train(train, method, focus)
+    sampled = cut_lineage(sampled)
     after = sampling.class_counts(sampled)
     weights = sampling.class_weights(sampled).select("label", "weight").collect()
     report = {"run_id": run_id, "method": method, "focus": focus, "before": before, "after": after,
+              "too_small": too_small,
               "weights": {int(r["label"]): float(r["weight"]) for r in weights}}
     spark.createDataFrame([(json.dumps(report),)], "report string").write.mode("overwrite").text(f"{run_dir}/sampling")
     pred, failed = fit_all(sampled.withColumnRenamed("id", "scan_id"), test, models, run_dir)
