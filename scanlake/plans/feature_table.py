@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from scanlake.functions.labels import labelled
 from scanlake.operators.features import FAMILIES, statistical_features
 from scanlake.operators.volumes import cohort_volumes
-from scanlake.session import output_dir
+from scanlake.session import cut_lineage, output_dir
 from scanlake.sources.catalog import _catalog, resolve_scan_file
 
 COLUMNS = ["run_id", "scan_id", "file_id", "family", "feature", "value", "cdr", "label"]
@@ -34,7 +34,9 @@ def feature_table(files: DataFrame, planes: DataFrame, run_id: str) -> DataFrame
                       for i, (_, feats) in enumerate(FAMILIES, start=1) for n in feats])
     grid = files.select("scan_id", "file_id", "cdr", "label", F.explode(names).alias("_f")).select(
         "scan_id", "file_id", "cdr", "label", "_f.family", "_f.feature")
-    mine = planes.join(files.select("file_id"), "file_id", "left_semi")
+    # the four families each aggregate these planes: materialise them once, already partitioned by file_id,
+    # so no family re-reads or re-shuffles the pixels
+    mine = cut_lineage(planes.join(files.select("file_id"), "file_id", "left_semi"))
     computed = statistical_features(mine).select("file_id", "family", "feature", "value")
     done = computed.select("file_id").distinct().withColumn("_done", F.lit(True))
     out = (grid.join(computed, ["file_id", "family", "feature"], "left").join(done, "file_id", "left")
