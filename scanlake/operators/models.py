@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.ml import Estimator, Model, Pipeline, Transformer
+from pyspark.ml import Pipeline, Transformer
 from pyspark.ml.classification import LinearSVC, LogisticRegression, OneVsRest, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -294,6 +294,3 @@ def tune_model_query(spark, root):
     df = spark.createDataFrame(rows, "C double, max_iter int, weighted_f1 double")
     w = Window.orderBy(F.col("weighted_f1").desc(), F.col("C"), F.col("max_iter"))
     return df.withColumn("best", F.row_number().over(w) == 1)
-
-
-_ = (Estimator, Model)

@@ -7,14 +7,12 @@ to the class's ranked rows, so no class is ever exploded in one task.
 
 from __future__ import annotations
 
-import math
 import statistics
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanlake.functions.hashing import u
-from scanlake.functions.labels import labelled
 from scanlake.functions.ranking import rank_within
 from scanlake.operators.splits import TRAIN, subject_splits
 from scanlake.sources.feature_store import cohort_matrix
@@ -216,6 +214,3 @@ def weighted_sample_query(spark: SparkSession, root: str) -> DataFrame:
 
 def shuffle_batches_query(spark: SparkSession, root: str) -> DataFrame:
     return shuffle_batches(train_feature_rows(spark, root))
-
-
-_ = labelled, math
