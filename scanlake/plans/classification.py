@@ -126,6 +126,65 @@ def fit_all(train_raw: DataFrame, test_raw: DataFrame, models=MODELS, out: str |
     return result, failed
 
 
+def search_in_folds(pipeline, grid, rows: DataFrame, method: str, metric: str, weights: bool,
+                    n_folds: int = 5, focus: int | None = None, parallelism: int = 8):
+    """Grid search where each training fold is resampled on its own and validation folds stay original.
+
+    ``rows`` has (id, label, features).  Returns the pipeline refitted with the
+    best setting on the resampled full train set.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+
+    from scanlake.operators.models import fold_count, stratified_folds
+    ev = MulticlassClassificationEvaluator(labelCol="label_d", predictionCol="prediction", metricName=metric)
+    k = fold_count(rows.withColumnRenamed("id", "scan_id"), n_folds)
+    folded = cut_lineage(stratified_folds(rows, k, key="id"))
+    parts = []
+    for f in range(k):
+        tr, _ = sample_train(folded.filter(F.col("fold") != f).select("id", "label", "features"), method, focus)
+        tr = cut_lineage(ml_frame(tr.withColumnRenamed("id", "scan_id"), weights=weights))
+        va = cut_lineage(ml_frame(folded.filter(F.col("fold") == f).withColumnRenamed("id", "scan_id")))
+        parts.append((tr, va))
+
+    def score(i):
+        vals = []
+        for tr, va in parts:
+            try:
+                vals.append(ev.evaluate(pipeline.fit(tr, grid[i]).transform(va)))
+            except Exception:  # a setting that cannot fit a fold scores nothing there
+                pass
+        return sum(vals) / len(vals) if vals else float("-inf")
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        scores = list(pool.map(score, range(len(grid))))
+    best = max(range(len(grid)), key=lambda i: (scores[i], -i))
+    full, _ = sample_train(rows, method, focus)
+    return pipeline.fit(ml_frame(full.withColumnRenamed("id", "scan_id"), weights=weights), grid[best])
+
+
+def fit_in_folds(train: DataFrame, test: DataFrame, method: str, focus: int | None = None):
+    """Logistic and forest predictions with sampling applied inside every training fold.
+
+    ``train`` has (id, label, features), unscaled; logistic scaling is a
+    pipeline stage, so it is fitted on each resampled fold as well.
+    """
+    from pyspark.ml.tuning import ParamGridBuilder
+    n = train.count()
+    out = {}
+    pipe, lr = logistic_pipeline()
+    grid = (ParamGridBuilder().addGrid(lr.regParam, [1.0 / (c * n) for c in (0.01, 0.1, 1, 10, 100)])
+            .addGrid(lr.maxIter, [100, 200]).build())
+    out["logistic_regression"] = search_in_folds(pipe, grid, train, method, "weightedFMeasure", False, focus=focus)
+    pipe, rf = forest_pipeline(weights=True)
+    grid = (ParamGridBuilder().addGrid(rf.numTrees, [100, 200, 300]).addGrid(rf.maxDepth, [30, 10, 20])
+            .addGrid(rf.minInstancesPerNode, [1, 2, 4]).addGrid(rf.bootstrap, [True, False]).build())
+    out["random_forest"] = search_in_folds(pipe, grid, train, method, "weightedFMeasure", True, focus=focus)
+    frame = ml_frame(test)
+    return {name: predictions(m, frame) for name, m in out.items()}
+
+
 def selected_rows(spark: SparkSession, root: str, k: int, run_dir: str | None):
     """Imputed, train-selected long rows, split membership and the cohort matrix (labels)."""
     long, wide, names, splits = prepared_features(spark, root, fit_split=TRAIN)
@@ -154,7 +213,20 @@ def baseline_classification(spark: SparkSession, root: str, models=MODELS, k: in
               "too_small": too_small,
               "weights": {int(r["label"]): float(r["weight"]) for r in weights}}
     spark.createDataFrame([(json.dumps(report),)], "report string").write.mode("overwrite").text(f"{run_dir}/sampling")
-    pred, failed = fit_all(sampled.withColumnRenamed("id", "scan_id"), test, models, run_dir)
+    if method == "none":
+        pred, failed = fit_all(sampled.withColumnRenamed("id", "scan_id"), test, models, run_dir)
+    else:
+        # logistic and forest searches resample inside each training fold; the others fit on the resampled train
+        in_folds = [m for m in models if m in ("logistic_regression", "random_forest")]
+        rest = [m for m in models if m not in in_folds]
+        pred, failed = fit_all(sampled.withColumnRenamed("id", "scan_id"), test, rest, run_dir)
+        for name in in_folds:
+            try:
+                p = cut_lineage(fit_in_folds(train, test, method, focus)[name])
+                p = p.select(F.lit(name).alias("model"), *OUTPUT[1:])
+                pred = p if pred is None else pred.unionByName(p)
+            except Exception as exc:  # record the failure and go on with the other models
+                failed[name] = str(exc)[:2000]
     spark.createDataFrame([(m, e) for m, e in failed.items()] or [("", "")], "model string, error string") \
         .filter(F.col("model") != "").write.mode("overwrite").json(f"{run_dir}/failed_models")
     if pred is None:
