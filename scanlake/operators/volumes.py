@@ -336,3 +336,13 @@ def intensity_histogram_query(spark, root):
 
 def extract_patches_query(spark, root):
     return extract_patches(cohort_volumes(spark, root))
+
+
+SLICE_STATS_SQL = """
+WITH p AS (SELECT DISTINCT ON (file_id, z) file_id, z, pixels FROM scan_slices ORDER BY file_id, z)
+SELECT file_id, z, list_sum(pixels) / len(pixels) AS mean,
+       list_sum(list_transform(pixels, lambda v: (v - list_sum(pixels) / len(pixels)) ^ 2)) / len(pixels) AS var_pop,
+       CASE WHEN len(pixels) > 1 THEN sqrt(list_sum(list_transform(pixels,
+            lambda v: (v - list_sum(pixels) / len(pixels)) ^ 2)) / (len(pixels) - 1)) END AS std_sample
+FROM p
+"""

@@ -293,3 +293,17 @@ def examples_per_class_query(spark, root):
 
 def incremental_file_ingest_query(spark, root):
     return incremental_candidates(_files(spark, root))
+
+
+PROFILE_SHAPES_SQL = """
+WITH h AS (
+  SELECT CASE WHEN len(dims) = 4 AND dims[4] = 1 THEN dims[1:3] ELSE dims END AS dims
+  FROM volume_headers WHERE error IS NULL AND dims IS NOT NULL)
+SELECT dims,
+       CASE WHEN (dims[1] = 44 AND dims[2] = 52) OR (dims[1] = 52 AND dims[2] = 44) THEN 'talairach'
+            WHEN dims[1] = 64 AND dims[2] = 64 THEN 'native' ELSE 'unknown' END AS space,
+       list_reduce(list_transform(dims, lambda x: x::DOUBLE), lambda a, b: a * b) * 8 / 1048576.0 AS mib,
+       count(*) AS volumes,
+       len(dims) <> 3 OR len(list_filter(dims, lambda x: x < 10)) > 0 AS flagged
+FROM h GROUP BY dims
+"""
