@@ -206,8 +206,9 @@ def fit_blocks(pages: DataFrame, most_pages: int = 1000, rounds: int = 12, depth
                         x[:, MAIN_MARK] = 0
                     yield pa.RecordBatch.from_arrays([pa.array(x.tolist(), pa.list_(pa.float64())), pa.array(labels)], ["features", "label"])
 
-    sample = (pages.where(F.col("html").rlike("(?i)<(article|main)")).select(F.col("html").cast("string").alias("html"), F.xxhash64("page_id", "url").alias("draw"))
-              .orderBy("draw", "html").limit(most_pages).select("html"))
+    marked = pages.where(F.col("html").rlike("(?i)<(article|main)")).select(F.col("html").cast("string").alias("html"), F.xxhash64("page_id", "url").alias("draw"))
+    drawn = marked.select("draw").distinct().orderBy("draw").limit(most_pages)
+    sample = marked.join(F.broadcast(drawn), "draw", "left_semi").select("html")
     rows = cut_lineage(sample.mapInArrow(nodes, "features array<double>, label double").select(array_to_vector("features").alias("features"), "label"))
     if rows.select("label").distinct().count() < 2:
         return BoostedTrees()
