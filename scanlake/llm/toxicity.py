@@ -155,7 +155,7 @@ def toxic_evidence(sample: DataFrame, most: int = 20_000) -> tuple[frozenset, ..
     pairs = F.arrays_zip(F.concat(F.array(F.lit("")), words).alias("before"), words.alias("word"))
     parts = F.array(*[F.struct(F.lit(n).alias("size"), F.substring("word", 1, n or 2 ** 30).alias("part")) for n in (0, *PREFIXES)])
     seen = (sample.select("toxic", F.inline(pairs)).where("length(word) >= 4").distinct()
-            .select("toxic", "before", F.inline(parts)).distinct()
+            .select("toxic", F.inline(parts))
             .groupBy("size", "part").agg(F.count("*").alias("n"), F.sum("toxic").alias("t")).where("t > 1"))
     share = toxic / rows
     term = lambda k, p: F.when(k > 0, k * F.log(k / (F.col("n") * p))).otherwise(0.0)
