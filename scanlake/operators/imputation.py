@@ -46,15 +46,18 @@ def standardize_features(long: DataFrame, fit_rows: DataFrame | None = None) ->
 
 
 def prepared_features(spark: SparkSession, root: str, fit_split: str | None = None,
-                      standardize: bool = False):
+                      standardize: bool = False, with_splits: bool = False):
     """Feature matrix of the latest run, imputed (and optionally standardised), long form.
 
     Returns (long, wide matrix, feature names, splits) where splits are the
-    subject-safe splits of the labelled scans in the matrix.
+    subject-safe splits of the labelled scans in the matrix, built only for a
+    ``fit_split`` or on request.
     """
     wide, names = cohort_matrix(spark, root)
-    splits = (subject_splits(spark, root).select("scan_id", "split")
-                .join(wide.select("scan_id", "label"), "scan_id"))
+    splits = None
+    if fit_split or with_splits:
+        splits = (subject_splits(spark, root).select("scan_id", "split")
+                    .join(wide.select("scan_id", "label"), "scan_id"))
     fit_rows = None if fit_split is None else splits.filter(F.col("split") == fit_split)
     long = impute_nonfinite(to_long(wide, names), fit_rows)
     if standardize:

@@ -14,6 +14,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scanlake.session import output_dir
 from scanlake.functions.hashing import u
 from scanlake.functions.labels import labelled
 from scanlake.functions.ranking import rank_within
@@ -136,8 +137,9 @@ def _greedy_block_plan(loads: list[int], size: int, m: int) -> tuple[list[int],
         loads[f] += size
     cycle = sorted(range(k), key=lambda i: (loads[i], i))
     rest = m - len(prefix)
-    for j in range(rest):
-        loads[cycle[j % k]] += size
+    rounds, left = divmod(rest, k)
+    for j, f in enumerate(cycle):
+        loads[f] += size * (rounds + (j < left))
     return prefix, cycle, loads
 
 
@@ -186,7 +188,9 @@ def subject_splits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_by_subject_query(spark: SparkSession, root: str) -> DataFrame:
-    return subject_splits(spark, root).select("scan_id", "subject_id", "split")
+    splits = subject_splits(spark, root).select("scan_id", "subject_id", "split")
+    write_splits(splits, output_dir(spark, "splits"))
+    return splits
 
 
 def split_by_ratio_query(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scanlake.operators.features import finite_volumes
-from scanlake.operators.volumes import cohort_volumes, has_nonfinite
+from scanlake.operators.volumes import cohort_volumes, has_nonfinite, volumes
+from scanlake.sources.tables import read_table
 
 GLCM_PROPS = ["contrast", "dissimilarity", "homogeneity", "energy", "correlation"]
 GLCM_DISTANCES = [1, 3]
@@ -289,7 +290,7 @@ def edge_features(planes: DataFrame) -> DataFrame:
 # Queries -------------------------------------------------------------------------------
 
 def glcm_features_query(spark: SparkSession, root: str) -> DataFrame:
-    return glcm_features(cohort_volumes(spark, root))
+    return glcm_features(volumes(central_plane(read_table(spark, root, "scan_slices"))))
 
 
 def lbp_features_query(spark, root):
@@ -297,7 +298,7 @@ def lbp_features_query(spark, root):
 
 
 def gabor_features_query(spark, root):
-    return gabor_features(cohort_volumes(spark, root))
+    return gabor_features(volumes(central_plane(read_table(spark, root, "scan_slices"))))
 
 
 def edge_features_query(spark, root):

@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from scanlake.functions.ids import norm_id
 from scanlake.functions.labels import labelled
-from scanlake.session import shuffle_partitions
 from scanlake.sources.tables import read_table
 
 INF = float("inf")
@@ -30,10 +29,14 @@ def has_nonfinite(pixels="pixels") -> Column:
     return F.exists(pixels, lambda v: ~finite(v))
 
 
-def volumes(slices: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Distinct planes, hash-partitioned by ``file_id`` (rows equal in file_id, z are copies)."""
-    n = partitions or shuffle_partitions(slices.sparkSession)
-    return slices.select(*PLANE_COLUMNS).repartition(n, "file_id").dropDuplicates(["file_id", "z"])
+def without_copies(planes: DataFrame) -> DataFrame:
+    """One row per plane, hash-partitioned by ``file_id`` (rows equal in file_id, z are copies)."""
+    return planes.repartition("file_id").dropDuplicates(["file_id", "z"])
+
+
+def volumes(slices: DataFrame) -> DataFrame:
+    """Distinct planes of whole volumes. Jobs that use few planes choose them first and drop copies then."""
+    return without_copies(slices.select(*PLANE_COLUMNS))
 
 
 def plane_stats(planes: DataFrame) -> DataFrame:
@@ -299,11 +302,11 @@ def normalize_guarded_query(spark, root):
 
 
 def core_slices_query(spark, root):
-    return core_slices(cohort_volumes(spark, root)).select("file_id", "z", "source_z", "nx", "ny", "nz", "pixels")
+    return without_copies(core_slices(read_table(spark, root, "scan_slices"))).select("file_id", "z", "source_z", "nx", "ny", "nz", "pixels")
 
 
 def crop_slices_query(spark, root):
-    return crop_slices(cohort_volumes(spark, root)).select("file_id", "z", "source_z", "nx", "ny", "nz", "pixels")
+    return without_copies(crop_slices(read_table(spark, root, "scan_slices"))).select("file_id", "z", "source_z", "nx", "ny", "nz", "pixels")
 
 
 def resize_volumes_query(spark, root):
@@ -323,7 +326,7 @@ def sample_planes_query(spark, root):
 
 
 def slice_stats_query(spark, root):
-    return slice_stats(cohort_volumes(spark, root))
+    return without_copies(slice_stats(read_table(spark, root, "scan_slices")))
 
 
 def informative_slices_query(spark, root):

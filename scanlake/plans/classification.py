@@ -322,12 +322,5 @@ def train_from_feature_store(spark: SparkSession, root: str, feature_list: str |
 
 
 def train_from_feature_store_query(spark: SparkSession, root: str) -> DataFrame:
-    """Save a train-fitted ANOVA top-20 feature list, then train on the stored features restricted to it."""
-    from scanlake.operators.explore import select_by_anova
-    base = output_dir(spark, "train_from_feature_store")
-    long, wide, _, splits = prepared_features(spark, root, fit_split=TRAIN)
-    train_ids = splits.filter(F.col("split") == TRAIN).select("scan_id")
-    ranked = select_by_anova(long.join(train_ids, "scan_id", "left_semi"), wide)
-    ranked.filter("kept").select("feature", "rank").write.mode("overwrite").parquet(f"{base}/feature_list")
-    return train_from_feature_store(spark, root, feature_list=f"{base}/feature_list", balanced=True,
-                                    out=f"{base}/comparison")
+    """Train the three fixed models on all stored features and write their comparison."""
+    return train_from_feature_store(spark, root, out=output_dir(spark, "train_from_feature_store") + "/comparison")

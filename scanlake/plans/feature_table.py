@@ -3,9 +3,9 @@
 Files come from the catalogue's per-scan choice, restricted to labelled
 scans before any voxel is read, so the feature aggregations only see the
 planes they need.  Every (file, feature) pair is present in the output: a
-feature a computed file lacks is 0, while a file whose volume could not be
-computed (no planes, non-finite voxels) keeps null features instead of
-failing the run.  The table is written partitioned by run id.
+feature that a computed file lacks is 0, while features that were computed as
+undefined (non-finite voxels, an empty mask) and those of files without planes
+stay null instead of failing the run.  The table is written partitioned by run id.
 """
 
 from __future__ import annotations
@@ -37,11 +37,10 @@ def feature_table(files: DataFrame, planes: DataFrame, run_id: str) -> DataFrame
     # the four families each aggregate these planes: materialise them once, already partitioned by file_id,
     # so no family re-reads or re-shuffles the pixels
     mine = cut_lineage(planes.join(files.select("file_id"), "file_id", "left_semi"))
-    computed = statistical_features(mine).select("file_id", "family", "feature", "value")
+    computed = statistical_features(mine).select("file_id", "family", "feature", "value", F.lit(True).alias("_computed"))
     done = computed.select("file_id").distinct().withColumn("_done", F.lit(True))
     out = (grid.join(computed, ["file_id", "family", "feature"], "left").join(done, "file_id", "left")
-               .withColumn("value", F.when(F.col("_done"), F.coalesce("value", F.lit(0.0)))
-                           .when(F.col("_done").isNull(), F.lit(None).cast("double"))))
+               .withColumn("value", F.when(F.col("_computed").isNull() & F.col("_done"), F.lit(0.0)).otherwise(F.col("value"))))
     return out.select(F.lit(run_id).alias("run_id"), "scan_id", "file_id", F.col("family").cast("int"), "feature",
                       "value", "cdr", "label")
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from scanlake.functions.ids import SCAN_ID_PATTERN, last_segment, norm_id, session_of, subject_of
 from scanlake.functions.labels import labelled
 from scanlake.functions.ranking import rank_within
+from scanlake.session import output_dir, path_exists
 from scanlake.sources.clinical import clinical_ingest_query
 from scanlake.sources.tables import read_table
 
@@ -217,18 +218,12 @@ def ingest_new_files(spark: SparkSession, files: DataFrame, store_dir: str,
     """
     from pyspark.sql import types as T
     wm_path, store_path = f"{store_dir}/watermark", f"{store_dir}/files"
-    try:
-        wm = spark.read.parquet(wm_path).agg(F.max("watermark")).collect()[0][0]
-        wm = str(wm) if wm is not None else default_watermark
-    except Exception:  # no run yet
-        wm = default_watermark
+    wm = spark.read.parquet(wm_path).agg(F.max("watermark")).first()[0] if path_exists(spark, wm_path) else None
+    wm = str(wm) if wm is not None else default_watermark
     cand = incremental_candidates(files, wm)
     taken = cand.filter(F.col("action") == "taken")
-    try:
-        held = spark.read.parquet(store_path).select("file_id")
-        taken = taken.join(held, "file_id", "left_anti")
-    except Exception:  # empty store
-        pass
+    if path_exists(spark, store_path):
+        taken = taken.join(spark.read.parquet(store_path).select("file_id"), "file_id", "left_anti")
     taken.write.mode("append").parquet(store_path)
     new_wm = spark.read.parquet(store_path).agg(F.max("modification_time").alias("watermark"))
     new_wm.select(F.col("watermark").cast(T.TimestampType())).write.mode("overwrite").parquet(wm_path + "_next")
@@ -259,7 +254,9 @@ def profile_shapes_query(spark, root):
 
 
 def scan_file_catalog_query(spark, root):
-    return _catalog(spark, root)
+    out = output_dir(spark, "scan_file_catalog")
+    _catalog(spark, root).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def resolve_scan_file_query(spark, root):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanlake.functions.ids import norm_id, session_of, subject_of
-from scanlake.session import cut_lineage
+from scanlake.session import cut_lineage, path_exists
 from scanlake.sources.tables import read_table
 
 # A CDR text is usable when it is a plain decimal number (no comma decimals, no NaN words).
@@ -79,11 +79,7 @@ def upsert_clinical(spark: SparkSession, export_path: str, table_dir: str) -> Da
     from scanlake.sources.tables import SCAN_SESSIONS
     new = spark.read.schema(SCAN_SESSIONS).parquet(export_path)
     raw_dir = f"{table_dir}/versions"
-    try:
-        held = spark.read.schema(SCAN_SESSIONS).parquet(raw_dir)
-        merged = held.unionByName(new)
-    except Exception:  # first run: nothing held yet
-        merged = new
+    merged = spark.read.schema(SCAN_SESSIONS).parquet(raw_dir).unionByName(new) if path_exists(spark, raw_dir) else new
     resolved = latest_versions(merged).select(*[c for c in SCAN_SESSIONS.fieldNames()])
     resolved = cut_lineage(resolved)
     resolved.write.mode("overwrite").parquet(raw_dir)

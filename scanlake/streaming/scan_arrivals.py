@@ -16,8 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scanlake.functions.ids import SCAN_ID_PATTERN, last_segment
 from scanlake.sources.catalog import scan_file_catalog
+from scanlake.session import path_exists
 from scanlake.sources.tables import SCAN_FILES, read_table
-from scanlake.streaming.upsert import bucket_of, state_dir, table_exists, upsert
+from scanlake.streaming.upsert import bucket_of, state_dir, upsert
 
 READY_COLUMNS = ["scan_id", "n_images", "n_ok", "first_seen", "last_seen", "ready"]
 BUCKETS = 64
@@ -53,12 +54,12 @@ def start_scan_arrivals(spark: SparkSession, source: str, headers: DataFrame, ba
 
     def sink(batch: DataFrame, _batch_id: int) -> None:
         new = batch.dropDuplicates(["file_id"]).withColumn("_scan", path_scan_id())
-        if table_exists(spark, store):
+        if path_exists(spark, store):
             new = new.join(spark.read.parquet(store).select("file_id"), "file_id", "left_anti")
         new = new.withColumn("_bucket", bucket_of("_scan", BUCKETS))
         new.write.mode("append").partitionBy("_bucket").parquet(store)
         affected = batch.select(path_scan_id().alias("_scan")).filter(F.col("_scan").isNotNull()).distinct()
-        if not table_exists(spark, store) or affected.limit(1).count() == 0:
+        if not path_exists(spark, store) or affected.limit(1).count() == 0:
             return
         files = (spark.read.parquet(store).join(affected.withColumn("_bucket", bucket_of("_scan", BUCKETS)),
                                                 ["_bucket", "_scan"], "left_semi")

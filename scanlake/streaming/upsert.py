@@ -13,21 +13,13 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanlake.session import cut_lineage, output_dir
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:  # no table written yet
-        return False
+from scanlake.session import cut_lineage, output_dir, path_exists
 
 
 def upsert(updates: DataFrame, path: str, key: list[str], partition: str) -> None:
     """Replace rows of ``path`` whose key appears in ``updates`` and add the new ones."""
     spark = updates.sparkSession
-    if table_exists(spark, path):
+    if path_exists(spark, path):
         touched = updates.select(partition).distinct()
         old = (spark.read.parquet(path).join(touched, partition, "left_semi")
                     .join(updates.select(*key), key, "left_anti"))
