@@ -182,10 +182,57 @@ def svm_pipeline(dim: int, weights: bool = True):
     return Pipeline(stages=[scaler, kmap, ovr, calib]), kmap, svc
 
 
+def kernel_svm_scores(k_train, k_test, labels, weights, c: float):
+    """One-vs-rest margins of the test rows: squared-hinge SVMs on a kernel matrix, by Newton steps on the active rows."""
+    import numpy as np
+    margins = []
+    for label in np.unique(labels):
+        y, active, beta = np.where(labels == label, 1.0, -1.0), np.ones(len(labels), bool), np.zeros(len(labels))
+        for _ in range(30):
+            at = np.flatnonzero(active)
+            beta = np.zeros(len(labels))
+            beta[at] = np.linalg.solve(k_train[np.ix_(at, at)] + np.diag(1 / (2 * c * weights[at])), y[at])
+            now = y * (k_train @ beta) < 1
+            if (now == active).all() or not now.any():
+                break
+            active = now
+        margins.append(k_test @ beta)
+    return np.column_stack(margins)
+
+
+def best_kernel_setting(spark: SparkSession, rows: pd.DataFrame, settings: list[tuple[str, float, float]]) -> tuple[str, float, float]:
+    """The (kernel, gamma, c) with the best mean accuracy over the folds of ``rows``; the first of equals."""
+    def accuracy(batches):
+        import numpy as np
+        x, y = np.vstack(rows["features"]).astype(float), rows["label"].to_numpy()
+        w, fold = rows["weight"].to_numpy(float), rows["fold"].to_numpy()
+        for batch in batches:
+            found = []
+            for kernel, gamma, c in zip(batch["kernel"], batch["gamma"], batch["c"]):
+                right = []
+                for f in np.unique(fold):
+                    fit = fold != f
+                    spread = x[fit].std(axis=0)
+                    z = (x - x[fit].mean(axis=0)) / np.where(spread > 0, spread, 1.0)
+                    inner = z @ z.T
+                    k = {"linear": lambda: inner, "poly": lambda: (gamma * inner + 1) ** 3, "rbf": lambda: np.exp(
+                        -gamma * (np.diag(inner)[:, None] + np.diag(inner) - 2 * inner))}[kernel]() + 1.0
+                    scores = kernel_svm_scores(k[np.ix_(fit, fit)], k[np.ix_(~fit, fit)], y[fit], w[fit], c)
+                    right.append((np.unique(y[fit])[scores.argmax(axis=1)] == y[~fit]).mean())
+                found.append(float(np.mean(right)))
+            yield pd.DataFrame({"no": batch["no"], "accuracy": found})
+
+    grid = spark.createDataFrame([(i, *s) for i, s in enumerate(settings)], "no int, kernel string, gamma double, c double")
+    scored = grid.repartition(len(settings)).mapInPandas(accuracy, "no int, accuracy double")
+    return settings[scored.orderBy(F.desc("accuracy"), "no").first()["no"]]
+
+
 def svm_classifier(train: DataFrame, test: DataFrame, cs=(0.1, 1, 10, 100), kernels=("rbf", "poly", "linear"),
-                   gammas=("scale", "auto", 0.001, 0.01, 0.1, 1)):
+                   gammas=("scale", "auto", 0.001, 0.01, 0.1, 1), most_rows: int = 2000):
     """Balanced one-vs-rest linear SVM on an explicit kernel map, with calibrated probabilities, by CV accuracy.
 
+    The grid is searched on at most ``most_rows`` training rows, drawn by a hash of their ids, with one task per
+    setting; the best setting is then fitted on all of them.
     Logistic calibration of the one-vs-rest margins gives class probabilities.
     """
     n = train.count()
@@ -193,14 +240,12 @@ def svm_classifier(train: DataFrame, test: DataFrame, cs=(0.1, 1, 10, 100), kern
     tr = stratified_folds(ml_frame(train, weights=True), fold_count(train))
     var = tr.select(F.explode("features").alias("v")).agg(F.var_pop("v")).first()[0] or 1.0
     gvals = sorted({(1.0 / (d * var) if g == "scale" else 1.0 / d if g == "auto" else float(g)) for g in gammas})
+    settings = [(kern, g, float(c)) for kern in kernels for g in (gvals if kern != "linear" else [1.0]) for c in cs]
+    drawn = tr.orderBy(F.xxhash64("scan_id"), "scan_id").limit(most_rows).select("features", "label", "weight", "fold").toPandas()
+    kern, g, c = best_kernel_setting(train.sparkSession, drawn, settings)
     pipe, kmap, svc = svm_pipeline(d)
-    grid = []
-    for kern in kernels:
-        for g in (gvals if kern != "linear" else [1.0]):
-            for c in cs:
-                grid.append({kmap.kernel: kern, kmap.gamma: g, svc.regParam: 1.0 / (c * n)})
-    best, _ = cross_validated(pipe, grid, tr, "accuracy", parallelism=16)
-    return predictions(best, ml_frame(test)), best
+    model = pipe.fit(tr, {kmap.kernel: kern, kmap.gamma: g, svc.regParam: 1.0 / (c * n)})
+    return predictions(model, ml_frame(test)), model
 
 
 def kmeans_clusters(rows: DataFrame, k: int | None = None, starts: int = 10, max_iter: int = 300):
