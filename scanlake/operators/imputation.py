@@ -14,14 +14,18 @@ def is_finite(c) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
+def feature_means(long: DataFrame, fit_rows: DataFrame | None = None) -> DataFrame:
+    """(feature, _mean): mean of the finite values over the fitting rows, null if there are none."""
+    fit = long if fit_rows is None else long.join(fit_rows.select("scan_id").distinct(), "scan_id", "left_semi")
+    return fit.groupBy("feature").agg(F.avg(F.when(is_finite("value"), F.col("value"))).alias("_mean"))
+
+
 def impute_nonfinite(long: DataFrame, fit_rows: DataFrame | None = None) -> DataFrame:
     """Replace NaN, +-Inf and null by the feature's finite mean over the fitting rows (0 if none).
 
     ``fit_rows`` holds the scan_ids to fit on; all rows fit when it is None.
     """
-    fit = long if fit_rows is None else long.join(fit_rows.select("scan_id").distinct(), "scan_id", "left_semi")
-    means = fit.groupBy("feature").agg(
-        F.avg(F.when(is_finite("value"), F.col("value"))).alias("_mean"))
+    means = feature_means(long, fit_rows)
     ok = is_finite("value")
     return (long.join(F.broadcast(means), "feature", "left")
                 .withColumn("imputed", ~ok)

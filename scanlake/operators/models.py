@@ -46,6 +46,15 @@ def fold_count(rows: DataFrame, cap: int = 5) -> int:
     return max(2, min(cap, min(counts.values())))
 
 
+def compact(rows: DataFrame, rows_per_task: int = 20_000) -> DataFrame:
+    """Materialised rows in as many partitions as their number asks for.
+
+    An iterative fit starts every task anew at each step, so hundreds of nearly empty partitions cost more than the fit.
+    """
+    held = cut_lineage(rows)
+    return held.coalesce(max(1, math.ceil(held.count() / rows_per_task)))
+
+
 def ml_frame(rows: DataFrame, weights: bool = False) -> DataFrame:
     """Add MLlib columns: vec (features vector), label_d and optionally balanced weights."""
     out = rows.withColumn("vec", array_to_vector("features")).withColumn("label_d", F.col("label").cast("double"))
@@ -63,7 +72,7 @@ def predictions(model, rows: DataFrame, prob_col: str = "probability") -> DataFr
                       F.col("_p").alias("probability"))
 
 
-def cross_validated(pipeline, grid, train: DataFrame, metric: str, parallelism: int = 4):
+def cross_validated(pipeline, grid, train: DataFrame, metric: str, parallelism: int = 8):
     """Fit the grid over the fold column; return (best model, scores per setting). Defaults on failure."""
     ev = MulticlassClassificationEvaluator(labelCol="label_d", predictionCol="prediction", metricName=metric)
     try:
@@ -87,7 +96,7 @@ def logistic_pipeline():
 def logistic_regression(train: DataFrame, test: DataFrame, cs=(0.01, 0.1, 1, 10, 100), iters=(100, 200)):
     """L2 logistic regression, C and iterations chosen by stratified CV on weighted F1."""
     n = train.count()
-    train = stratified_folds(ml_frame(train), fold_count(train))
+    train = compact(stratified_folds(ml_frame(train), fold_count(train)))
     pipe, lr = logistic_pipeline()
     grid = ParamGridBuilder().addGrid(lr.regParam, [1.0 / (c * n) for c in cs]).addGrid(lr.maxIter, list(iters)).build()
     model, scores = cross_validated(pipe, grid, train, "weightedFMeasure")
@@ -108,7 +117,7 @@ def random_forest(train: DataFrame, test: DataFrame, trees=(100, 200, 300), dept
     Unlimited depth is MLlib's maximum, 30.  A minimum split size has no MLlib
     equivalent; the minimum leaf size is searched instead.
     """
-    tr = stratified_folds(ml_frame(train, weights=True), fold_count(train))
+    tr = compact(stratified_folds(ml_frame(train, weights=True), fold_count(train)))
     pipe, rf = forest_pipeline()
     grid = (ParamGridBuilder().addGrid(rf.numTrees, list(trees)).addGrid(rf.maxDepth, list(depths))
             .addGrid(rf.minInstancesPerNode, list(leaves)).addGrid(rf.bootstrap, list(bootstrap)).build())
@@ -237,7 +246,7 @@ def svm_classifier(train: DataFrame, test: DataFrame, cs=(0.1, 1, 10, 100), kern
     """
     n = train.count()
     d = len(train.select("features").first()["features"])
-    tr = stratified_folds(ml_frame(train, weights=True), fold_count(train))
+    tr = compact(stratified_folds(ml_frame(train, weights=True), fold_count(train)))
     var = tr.select(F.explode("features").alias("v")).agg(F.var_pop("v")).first()[0] or 1.0
     gvals = sorted({(1.0 / (d * var) if g == "scale" else 1.0 / d if g == "auto" else float(g)) for g in gammas})
     settings = [(kern, g, float(c)) for kern in kernels for g in (gvals if kern != "linear" else [1.0]) for c in cs]
@@ -286,7 +295,7 @@ def feature_importance(lr_model, rf_model, names: list[str], top: int = 20) -> D
 
 def tune_model(pipeline, grid, train: DataFrame, metric: str = "weightedFMeasure", n_folds: int = 5):
     """Stratified k-fold search over ``grid`` and refit on all rows; defaults if the search fails."""
-    tr = stratified_folds(train, min(n_folds, fold_count(train)))
+    tr = compact(stratified_folds(train, min(n_folds, fold_count(train))))
     return cross_validated(pipeline, grid, tr, metric)
 
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from scanlake.functions.ids import norm_id, session_of, subject_of
 from scanlake.session import cut_lineage, path_exists
-from scanlake.sources.tables import read_table
+from scanlake.sources.tables import SCAN_SESSIONS, read_table
 
 # A CDR text is usable when it is a plain decimal number (no comma decimals, no NaN words).
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -76,7 +77,6 @@ def upsert_clinical(spark: SparkSession, export_path: str, table_dir: str) -> Da
     overwrite never reads the files it replaces.  Rows whose CDR text is not
     a number are written to ``table_dir/quarantine``.
     """
-    from scanlake.sources.tables import SCAN_SESSIONS
     new = spark.read.schema(SCAN_SESSIONS).parquet(export_path)
     raw_dir = f"{table_dir}/versions"
     merged = spark.read.schema(SCAN_SESSIONS).parquet(raw_dir).unionByName(new) if path_exists(spark, raw_dir) else new
@@ -90,6 +90,20 @@ def upsert_clinical(spark: SparkSession, export_path: str, table_dir: str) -> Da
     return spark.read.parquet(f"{table_dir}/clinical")
 
 
+def read_clinical_csv(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
+    """Clinical export from CSV files with a header line, columns in the order of ``SCAN_SESSIONS``.
+
+    Empty fields and N/A are null, quoted or not; other text stays as it is. Lines that don't fit the declared columns
+    are written to ``quarantine`` with their text and give no rows. Quoted text may hold line breaks, so that a file is
+    read by one task: large exports belong in several files.
+    """
+    lines = cut_lineage(spark.read.schema(StructType([*SCAN_SESSIONS.fields, StructField("line", StringType())])).csv(
+        path, header=True, multiLine=True, quote='"', escape='"', nullValue="N/A", emptyValue="N/A", mode="PERMISSIVE",
+        columnNameOfCorruptRecord="line"))
+    lines.where("line is not null").select("line").write.mode("overwrite").parquet(quarantine)
+    return lines.where("line is null").drop("line")
+
+
 CLINICAL_INGEST_SQL = r"""
 WITH w AS (
   SELECT * EXCLUDE (rn) FROM (
