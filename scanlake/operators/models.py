@@ -8,7 +8,9 @@ driver.
 
 from __future__ import annotations
 
+import logging
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.ml import Pipeline, Transformer
@@ -30,7 +32,9 @@ from scanlake.operators import sampling
 from scanlake.operators.imputation import prepared_features
 from scanlake.operators.matrix import to_vectors
 from scanlake.operators.splits import TEST, TRAIN
-from scanlake.session import cut_lineage
+from scanlake.session import cut_lineage, output_dir
+
+log = logging.getLogger(__name__)
 
 PREDICTION_COLUMNS = ["scan_id", "label", "prediction", "probability"]
 
@@ -82,24 +86,74 @@ def cross_validated(pipeline, grid, train: DataFrame, metric: str, parallelism:
         m = cv.fit(train)
         return m.bestModel, list(m.avgMetrics)
     except Exception as exc:  # search failed: refit with default parameters
-        import logging
-        logging.getLogger(__name__).warning("grid search failed, using defaults: %s", str(exc)[:500])
+        log.warning("grid search failed, using defaults: %s", str(exc)[:500])
         return pipeline.fit(train), []
 
 
+def fold_parts(rows: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
+    """(training rows, validation rows) of every fold."""
+    folds = int(rows.agg(F.max("fold")).first()[0]) + 1
+    return [(rows.where(F.col("fold") != f).cache(), rows.where(F.col("fold") == f).cache()) for f in range(folds)]
+
+
+def best_setting(pipeline, grid: list[dict], parts, metric: str, limit: Param, reached, parallelism: int = 8) -> dict:
+    """The setting of ``grid`` with the best mean metric over ``parts``; the first of equals.
+
+    ``limit`` is a parameter that only stops a fit, such as its depth or iterations, and ``reached`` tells how far a
+    fitted model went. Settings whose limits a fit stays below give that same model, so it is fitted once for all.
+    A setting that fails on any part is logged and can't win.
+    """
+    metric_of = MulticlassClassificationEvaluator(labelCol="label_d", predictionCol="prediction", metricName=metric)
+    alike = {}
+    for i, setting in enumerate(grid):
+        alike.setdefault(tuple((p.name, v) for p, v in setting.items() if p != limit), []).append(i)
+
+    def scores_on(job):
+        settings, (train, validation) = job
+        found, free_up_to, free_score = {}, None, None
+        for i in sorted(settings, key=lambda i: -grid[i][limit]):
+            if free_up_to is None or grid[i][limit] <= free_up_to:
+                try:
+                    model = pipeline.fit(train, grid[i])
+                    free_score, free_up_to = metric_of.evaluate(model.transform(validation)), reached(model)
+                except Exception as reason:
+                    log.warning("setting %s failed: %s", {p.name: v for p, v in grid[i].items()}, reason)
+                    free_score, free_up_to = float("-inf"), float("inf")
+            found[i] = free_score
+        return found
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        found = list(pool.map(scores_on, [(settings, part) for settings in alike.values() for part in parts]))
+    for train, validation in parts:
+        train.unpersist(), validation.unpersist()
+    totals = [sum(f[i] for f in found if i in f) for i in range(len(grid))]
+    return grid[max(range(len(grid)), key=lambda i: (totals[i], -i))]
+
+
 def logistic_pipeline():
     scaler = StandardScaler(inputCol="vec", outputCol="scaled", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="scaled", labelCol="label_d", standardization=False)
     return Pipeline(stages=[scaler, lr]), lr
 
 
+def logistic_search(n: int, parts, cs=(0.01, 0.1, 1, 10, 100), iters=(100, 200), weights: bool = False):
+    """The logistic pipeline and its best C and iterations for ``n`` rows, by weighted F1 over ``parts``."""
+    pipe, lr = logistic_pipeline()
+    if weights:
+        lr.setWeightCol("weight")
+    grid = ParamGridBuilder().addGrid(lr.regParam, [1.0 / (c * n) for c in cs]).addGrid(lr.maxIter, list(iters)).build()
+    return pipe, best_setting(pipe, grid, parts, "weightedFMeasure", lr.maxIter, lambda m: m.stages[-1].summary.totalIterations)
+
+
 def logistic_regression(train: DataFrame, test: DataFrame, cs=(0.01, 0.1, 1, 10, 100), iters=(100, 200)):
-    """L2 logistic regression, C and iterations chosen by stratified CV on weighted F1."""
+    """L2 logistic regression, C and iterations chosen by stratified CV on weighted F1.
+
+    Solvers are not searched: they all reach the same optimum.
+    """
     n = train.count()
     train = compact(stratified_folds(ml_frame(train), fold_count(train)))
-    pipe, lr = logistic_pipeline()
-    grid = ParamGridBuilder().addGrid(lr.regParam, [1.0 / (c * n) for c in cs]).addGrid(lr.maxIter, list(iters)).build()
-    model, scores = cross_validated(pipe, grid, train, "weightedFMeasure")
+    pipe, best = logistic_search(n, fold_parts(train), cs, iters)
+    model = pipe.fit(train, best)
     return predictions(model, ml_frame(test)), model
 
 
@@ -110,6 +164,14 @@ def forest_pipeline(weights: bool = True):
     return Pipeline(stages=[rf]), rf
 
 
+def forest_search(parts, trees=(100, 200, 300), depths=(30, 10, 20), leaves=(1, 2, 4), bootstrap=(True, False)):
+    """The class-balanced forest pipeline and its best setting by weighted F1 over ``parts``."""
+    pipe, rf = forest_pipeline()
+    grid = (ParamGridBuilder().addGrid(rf.numTrees, list(trees)).addGrid(rf.maxDepth, list(depths))
+            .addGrid(rf.minInstancesPerNode, list(leaves)).addGrid(rf.bootstrap, list(bootstrap)).build())
+    return pipe, best_setting(pipe, grid, parts, "weightedFMeasure", rf.maxDepth, lambda m: max(t.depth for t in m.stages[-1].trees))
+
+
 def random_forest(train: DataFrame, test: DataFrame, trees=(100, 200, 300), depths=(30, 10, 20),
                   leaves=(1, 2, 4), bootstrap=(True, False)):
     """Class-balanced forest on unscaled features, chosen by stratified CV on weighted F1.
@@ -118,10 +180,8 @@ def random_forest(train: DataFrame, test: DataFrame, trees=(100, 200, 300), dept
     equivalent; the minimum leaf size is searched instead.
     """
     tr = compact(stratified_folds(ml_frame(train, weights=True), fold_count(train)))
-    pipe, rf = forest_pipeline()
-    grid = (ParamGridBuilder().addGrid(rf.numTrees, list(trees)).addGrid(rf.maxDepth, list(depths))
-            .addGrid(rf.minInstancesPerNode, list(leaves)).addGrid(rf.bootstrap, list(bootstrap)).build())
-    model, _ = cross_validated(pipe, grid, tr, "weightedFMeasure")
+    pipe, best = forest_search(fold_parts(tr), trees, depths, leaves, bootstrap)
+    model = pipe.fit(tr, best)
     return predictions(model, ml_frame(test)), model
 
 
@@ -310,12 +370,16 @@ def model_splits(spark: SparkSession, root: str, standardize: bool = True):
 
 def logistic_regression_query(spark: SparkSession, root: str) -> DataFrame:
     train, test, _, _ = model_splits(spark, root)
-    return logistic_regression(train, test)[0]
+    found, model = logistic_regression(train, test)
+    model.write().overwrite().save(output_dir(spark, "logistic_regression"))
+    return found
 
 
 def random_forest_query(spark, root):
     train, test, _, _ = model_splits(spark, root, standardize=False)
-    return random_forest(train, test)[0]
+    found, model = random_forest(train, test)
+    model.write().overwrite().save(output_dir(spark, "random_forest"))
+    return found
 
 
 def svm_classifier_query(spark, root):

@@ -13,6 +13,8 @@ from __future__ import annotations
 import json
 import logging
 import time
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +22,9 @@ from pyspark.sql import functions as F
 from scanlake.operators import neighbors, sampling
 from scanlake.operators.evaluation import write_evaluation_reports
 from scanlake.operators.imputation import prepared_features, standardize_features
-from scanlake.operators.models import (logistic_pipeline, logistic_regression, ml_frame, predictions, random_forest,
-                                       forest_pipeline, svm_classifier, svm_pipeline)
+from scanlake.operators.models import (compact, fold_count, forest_pipeline, forest_search, logistic_pipeline,
+                                       logistic_regression, logistic_search, ml_frame, predictions, random_forest,
+                                       stratified_folds, svm_classifier, svm_pipeline)
 from scanlake.operators.selection import apply_selection
 from scanlake.operators.splits import TEST, TRAIN, choose_label_scheme, write_splits
 from scanlake.session import cut_lineage, output_dir
@@ -98,91 +101,57 @@ def fit_all(train_raw: DataFrame, test_raw: DataFrame, models=MODELS, out: str |
     """
     tr_z, te_z = standardize_rows(train_raw, test_raw)
     tr_z, te_z = cut_lineage(tr_z), cut_lineage(te_z)
-    parts, failed = [], {}
-    for name in models:
-        t0 = time.time()
+    fits = {"logistic_regression": lambda: logistic_regression(tr_z, te_z),
+            "random_forest": lambda: random_forest(train_raw, test_raw),
+            "svm_classifier": lambda: svm_classifier(tr_z, te_z),
+            "knn_classify": lambda: (neighbors.knn_classify(tr_z, te_z), None)}
+    return fit_each({name: fits[name] for name in models}, out)
+
+
+def fit_each(fits: dict, out: str | None):
+    """Run the fits side by side, save their models under ``out/models``, and return (predictions, failures)."""
+    def run(name):
+        start = time.time()
         try:
-            if name == "logistic_regression":
-                pred, model = logistic_regression(tr_z, te_z)
-            elif name == "random_forest":
-                pred, model = random_forest(train_raw, test_raw)
-            elif name == "svm_classifier":
-                pred, model = svm_classifier(tr_z, te_z)
-            elif name == "knn_classify":
-                pred, model = neighbors.knn_classify(tr_z, te_z), None
-            else:
-                raise ValueError(f"unknown model {name!r}")
-            pred = cut_lineage(pred)
+            pred, model = fits[name]()
+            pred = cut_lineage(pred.select(F.lit(name).alias("model"), *OUTPUT[1:]))
             if out and model is not None:
                 model.write().overwrite().save(f"{out}/models/{name}")
-            parts.append(pred.select(F.lit(name).alias("model"), *OUTPUT[1:]))
-            log.info("%s fitted in %.1fs", name, time.time() - t0)
-        except Exception as exc:  # record the failure and go on with the other models
-            failed[name] = str(exc)[:2000]
-            log.warning("model %s failed: %s", name, str(exc)[:300])
-    result = parts[0] if parts else None
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result, failed
-
-
-def search_in_folds(pipeline, grid, rows: DataFrame, method: str, metric: str, weights: bool,
-                    n_folds: int = 5, focus: int | None = None, parallelism: int = 8):
-    """Grid search where each training fold is resampled on its own and validation folds stay original.
-
-    ``rows`` has (id, label, features).  Returns the pipeline refitted with the
-    best setting on the resampled full train set.
-    """
-    from concurrent.futures import ThreadPoolExecutor
+            log.info("%s fitted in %.1fs", name, time.time() - start)
+            return pred, None
+        except Exception as reason:  # record the failure; the other models go on
+            log.warning("model %s failed: %s", name, reason)
+            return None, str(reason)
 
-    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+    with ThreadPoolExecutor(max_workers=max(len(fits), 1)) as pool:
+        done = dict(zip(fits, pool.map(run, fits)))
+    found = [pred for pred, _ in done.values() if pred is not None]
+    return reduce(DataFrame.unionByName, found) if found else None, {name: why for name, (_, why) in done.items() if why is not None}
 
-    from scanlake.operators.models import fold_count, stratified_folds
-    ev = MulticlassClassificationEvaluator(labelCol="label_d", predictionCol="prediction", metricName=metric)
-    k = fold_count(rows.withColumnRenamed("id", "scan_id"), n_folds)
+
+def resampled_parts(rows: DataFrame, method: str, focus: int | None, n_folds: int = 5) -> list[tuple[DataFrame, DataFrame]]:
+    """(training rows, validation rows) per fold of ``rows`` (id, label, features); only the training rows are resampled."""
+    k = fold_count(rows, n_folds)
     folded = cut_lineage(stratified_folds(rows, k, key="id"))
-    parts = []
-    for f in range(k):
-        tr, _ = sample_train(folded.filter(F.col("fold") != f).select("id", "label", "features"), method, focus)
-        tr = cut_lineage(ml_frame(tr.withColumnRenamed("id", "scan_id"), weights=weights))
-        va = cut_lineage(ml_frame(folded.filter(F.col("fold") == f).withColumnRenamed("id", "scan_id")))
-        parts.append((tr, va))
-
-    def score(i):
-        vals = []
-        for tr, va in parts:
-            try:
-                vals.append(ev.evaluate(pipeline.fit(tr, grid[i]).transform(va)))
-            except Exception:  # a setting that cannot fit a fold scores nothing there
-                pass
-        return sum(vals) / len(vals) if vals else float("-inf")
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        scores = list(pool.map(score, range(len(grid))))
-    best = max(range(len(grid)), key=lambda i: (scores[i], -i))
-    full, _ = sample_train(rows, method, focus)
-    return pipeline.fit(ml_frame(full.withColumnRenamed("id", "scan_id"), weights=weights), grid[best])
-
-
-def fit_in_folds(train: DataFrame, test: DataFrame, method: str, focus: int | None = None):
-    """Logistic and forest predictions with sampling applied inside every training fold.
-
-    ``train`` has (id, label, features), unscaled; logistic scaling is a
-    pipeline stage, so it is fitted on each resampled fold as well.
+
+    def part(f):
+        train, _ = sample_train(folded.where(F.col("fold") != f).select("id", "label", "features"), method, focus)
+        return (compact(ml_frame(train.withColumnRenamed("id", "scan_id"), weights=True)).cache(),
+                compact(ml_frame(folded.where(F.col("fold") == f).withColumnRenamed("id", "scan_id"))).cache())
+
+    return [part(f) for f in range(k)]
+
+
+def fit_in_folds(name: str, train: DataFrame, sampled: DataFrame, test: DataFrame, method: str, focus: int | None = None):
+    """Class-weighted logistic regression or forest, searched with sampling inside every training fold.
+
+    The best setting is fitted on ``sampled``, the resampled training rows. All rows have unscaled features; scaling is
+    a stage of the logistic pipeline. Returns (test predictions, model).
     """
-    from pyspark.ml.tuning import ParamGridBuilder
-    n = train.count()
-    out = {}
-    pipe, lr = logistic_pipeline()
-    grid = (ParamGridBuilder().addGrid(lr.regParam, [1.0 / (c * n) for c in (0.01, 0.1, 1, 10, 100)])
-            .addGrid(lr.maxIter, [100, 200]).build())
-    out["logistic_regression"] = search_in_folds(pipe, grid, train, method, "weightedFMeasure", False, focus=focus)
-    pipe, rf = forest_pipeline(weights=True)
-    grid = (ParamGridBuilder().addGrid(rf.numTrees, [100, 200, 300]).addGrid(rf.maxDepth, [30, 10, 20])
-            .addGrid(rf.minInstancesPerNode, [1, 2, 4]).addGrid(rf.bootstrap, [True, False]).build())
-    out["random_forest"] = search_in_folds(pipe, grid, train, method, "weightedFMeasure", True, focus=focus)
-    frame = ml_frame(test)
-    return {name: predictions(m, frame) for name, m in out.items()}
+    parts = resampled_parts(train, method, focus)
+    pipe, best = logistic_search(sampled.count(), parts, weights=True) if name == "logistic_regression" else forest_search(parts)
+    model = pipe.fit(compact(ml_frame(sampled.withColumnRenamed("id", "scan_id"), weights=True)), best)
+    return predictions(model, ml_frame(test)), model
 
 
 def selected_rows(spark: SparkSession, root: str, k: int, run_dir: str | None):
@@ -218,15 +187,11 @@ def baseline_classification(spark: SparkSession, root: str, models=MODELS, k: in
     else:
         # logistic and forest searches resample inside each training fold; the others fit on the resampled train
         in_folds = [m for m in models if m in ("logistic_regression", "random_forest")]
-        rest = [m for m in models if m not in in_folds]
-        pred, failed = fit_all(sampled.withColumnRenamed("id", "scan_id"), test, rest, run_dir)
-        for name in in_folds:
-            try:
-                p = cut_lineage(fit_in_folds(train, test, method, focus)[name])
-                p = p.select(F.lit(name).alias("model"), *OUTPUT[1:])
-                pred = p if pred is None else pred.unionByName(p)
-            except Exception as exc:  # record the failure and go on with the other models
-                failed[name] = str(exc)[:2000]
+        pred, failed = fit_all(sampled.withColumnRenamed("id", "scan_id"), test, [m for m in models if m not in in_folds], run_dir)
+        more, also_failed = fit_each({m: partial(fit_in_folds, m, train, sampled, test, method, focus) for m in in_folds}, run_dir)
+        failed |= also_failed
+        found = [p for p in (pred, more) if p is not None]
+        pred = reduce(DataFrame.unionByName, found) if found else None
     spark.createDataFrame([(m, e) for m, e in failed.items()] or [("", "")], "model string, error string") \
         .filter(F.col("model") != "").write.mode("overwrite").json(f"{run_dir}/failed_models")
     if pred is None:
