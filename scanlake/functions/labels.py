@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanlake.sources.clinical import CLINICAL_INGEST_SQL, clinical_ingest_query
+from scanlake.sources.clinical import CLINICAL_INGEST_SQL, clinical_rows
 
 # Three-class stage names, indexed by label.
 THREE_CLASS_NAMES = ["nondemented", "very_mild", "mild_to_moderate"]
@@ -46,11 +46,11 @@ def recode_severity(clinical: DataFrame, fold: bool = False) -> DataFrame:
 
 def labelled(spark: SparkSession, root: str) -> DataFrame:
     """Three-class labelled sessions of the tables under ``root``."""
-    return label_three_class(clinical_ingest_query(spark, root))
+    return label_three_class(clinical_rows(spark, root))
 
 
 def label_binary_query(spark: SparkSession, root: str) -> DataFrame:
-    return label_binary(clinical_ingest_query(spark, root))
+    return label_binary(clinical_rows(spark, root))
 
 
 def label_three_class_query(spark: SparkSession, root: str) -> DataFrame:
@@ -58,7 +58,7 @@ def label_three_class_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recode_severity_query(spark: SparkSession, root: str) -> DataFrame:
-    return recode_severity(clinical_ingest_query(spark, root))
+    return recode_severity(clinical_rows(spark, root))
 
 
 LABEL_THREE_CLASS_VIEW = f"""

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scanlake.functions.ids import norm_id
+from scanlake.functions.ids import norm_id, subject_of
 from scanlake.functions.labels import labelled
+from scanlake.session import new_run_dir
 from scanlake.sources.tables import read_table
 
 INF = float("inf")
@@ -197,8 +198,7 @@ def slice_dataset(planes: DataFrame, labels: DataFrame | None = None, axes=(0, 1
         out = out.unionByName(p)
     out = out.withColumn("axis", F.col("axis").cast("int")).withColumn("idx", F.col("idx").cast("int"))
     if labels is not None:
-        lab = F.broadcast(labels.select(F.col("scan_id").alias("_key"), "label")) if False else \
-            labels.select(F.col("scan_id").alias("_key"), "label")
+        lab = labels.select(F.col("scan_id").alias("_key"), "label")
         out = out.withColumn("_key", norm_id("scan_id")).join(lab, "_key", "left").drop("_key")
     return out
 
@@ -314,11 +314,24 @@ def resize_volumes_query(spark, root):
 
 
 def preprocess_volumes_query(spark, root):
-    return preprocess_volumes(cohort_volumes(spark, root)).select("file_id", "z", "nx", "ny", "nz", "pixels")
+    """Preprocess all volumes and write them by label, in the order of scans and planes."""
+    labels = labelled(spark, root).select(F.col("scan_id").alias("_key"), "label")
+    ready = preprocess_volumes(cohort_volumes(spark, root)).withColumn("_key", norm_id("scan_id")).join(labels, "_key", "left").drop("_key")
+    out = new_run_dir(spark, "preprocess_volumes")
+    (ready.repartition("file_id").sortWithinPartitions("label", "scan_id", "file_id", "z")
+     .write.mode("overwrite").partitionBy("label").parquet(out))
+    return spark.read.parquet(out).select("file_id", "z", "nx", "ny", "nz", "pixels")
 
 
 def slice_dataset_query(spark, root):
-    return slice_dataset(cohort_volumes(spark, root), labelled(spark, root))
+    """Write the labelled planes by axis, and a manifest of them without voxels."""
+    out = new_run_dir(spark, "slice_dataset")
+    planes = slice_dataset(cohort_volumes(spark, root), labelled(spark, root))
+    planes.write.mode("overwrite").partitionBy("axis").parquet(f"{out}/planes")
+    written = spark.read.parquet(f"{out}/planes").select(*planes.columns)
+    (written.select("scan_id", subject_of(norm_id("scan_id")).alias("subject_id"), "label", (F.col("label") > 0).alias("has_dementia"),
+                    "file_id", "axis", "idx").write.mode("overwrite").parquet(f"{out}/manifest"))
+    return written
 
 
 def sample_planes_query(spark, root):

@@ -12,7 +12,7 @@ from scanlake.operators.imputation import feature_means, fit_standardizer, imput
 from scanlake.operators.matrix import to_vectors
 from scanlake.operators.models import logistic_regression
 from scanlake.operators.splits import TRAIN, subject_splits
-from scanlake.session import output_dir
+from scanlake.session import new_run_dir
 from scanlake.sources.feature_store import cohort_matrix, latest_run_id, run_values, to_long
 from scanlake.sources.tables import read_table
 
@@ -72,6 +72,6 @@ def score_new_scans(spark: SparkSession, root: str, path: str, run: str | None =
 
 def score_new_scans_query(spark: SparkSession, root: str) -> DataFrame:
     """Store the classifier fitted on the cohort, then score the latest feature run with it."""
-    path = output_dir(spark, "scan_classifier")
+    path = new_run_dir(spark, "scan_classifier")
     fit_stored_classifier(spark, root, path)
     return score_new_scans(spark, root, path)

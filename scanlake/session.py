@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -90,3 +91,8 @@ def output_dir(spark: SparkSession, job: str) -> str:
         ckpt = ensure_checkpoint_dir(spark).rstrip("/")
         root = ckpt.rsplit("/", 1)[0] + "/outputs"
     return f"{root.rstrip('/')}/{job}"
+
+
+def new_run_dir(spark: SparkSession, job: str) -> str:
+    """A folder for one run of a job, so that readers of an earlier run keep their files."""
+    return f"{output_dir(spark, job)}/{uuid.uuid4().hex}"

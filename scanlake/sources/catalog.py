@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from scanlake.functions.ids import SCAN_ID_PATTERN, last_segment, norm_id, session_of, subject_of
 from scanlake.functions.labels import labelled
 from scanlake.functions.ranking import rank_within
-from scanlake.session import output_dir, path_exists
-from scanlake.sources.clinical import clinical_ingest_query
+from scanlake.session import new_run_dir, path_exists
+from scanlake.sources.clinical import clinical_rows
 from scanlake.sources.tables import read_table
 
 IMAGE_SUFFIXES = (".img", ".nii.gz")
@@ -254,7 +254,7 @@ def profile_shapes_query(spark, root):
 
 
 def scan_file_catalog_query(spark, root):
-    out = output_dir(spark, "scan_file_catalog")
+    out = new_run_dir(spark, "scan_file_catalog")
     _catalog(spark, root).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -264,7 +264,7 @@ def resolve_scan_file_query(spark, root):
 
 
 def match_scan_files_query(spark, root):
-    return match_scan_files(clinical_ingest_query(spark, root), _files(spark, root))
+    return match_scan_files(clinical_rows(spark, root), _files(spark, root))
 
 
 def restrict_cohort_query(spark, root):
@@ -272,11 +272,11 @@ def restrict_cohort_query(spark, root):
 
 
 def missing_scans_query(spark, root):
-    return missing_scans(clinical_ingest_query(spark, root), read_table(spark, root, "scan_slices"))
+    return missing_scans(clinical_rows(spark, root), read_table(spark, root, "scan_slices"))
 
 
 def processing_status_query(spark, root):
-    return processing_status(read_table(spark, root, "scan_sessions"), clinical_ingest_query(spark, root),
+    return processing_status(read_table(spark, root, "scan_sessions"), clinical_rows(spark, root),
                              _catalog(spark, root))
 
 
@@ -289,7 +289,8 @@ def examples_per_class_query(spark, root):
 
 
 def incremental_file_ingest_query(spark, root):
-    return incremental_candidates(_files(spark, root))
+    """Take the listed files into a new store and report what was taken and skipped."""
+    return ingest_new_files(spark, _files(spark, root), new_run_dir(spark, "file_store"))
 
 
 PROFILE_SHAPES_SQL = """

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from scanlake.functions.ids import norm_id, session_of, subject_of
-from scanlake.session import cut_lineage, path_exists
-from scanlake.sources.tables import SCAN_SESSIONS, read_table
+from scanlake.session import cut_lineage, new_run_dir, path_exists
+from scanlake.sources.tables import SCAN_SESSIONS, read_table, table_path
 
 # A CDR text is usable when it is a plain decimal number (no comma decimals, no NaN words).
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -60,13 +60,14 @@ def quarantined_cdr(sessions: DataFrame) -> DataFrame:
     return w.filter(F.col("cdr").isNotNull() & (F.trim("cdr") != "") & cdr_number("cdr").isNull())
 
 
-def clinical_ingest_query(spark: SparkSession, root: str) -> DataFrame:
+def clinical_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned clinical rows of the tables under ``root``."""
     return clinical_ingest(read_table(spark, root, "scan_sessions"))
 
 
-def clinical(spark: SparkSession, root: str) -> DataFrame:
-    """The cleaned clinical table of the tables under ``root``."""
-    return clinical_ingest_query(spark, root)
+def clinical_ingest_query(spark: SparkSession, root: str) -> DataFrame:
+    """Load the export into a new clinical table and return its rows."""
+    return upsert_clinical(spark, table_path(root, "scan_sessions"), new_run_dir(spark, "clinical"))
 
 
 def upsert_clinical(spark: SparkSession, export_path: str, table_dir: str) -> DataFrame:

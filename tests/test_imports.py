@@ -51,3 +51,16 @@ def test_images_of_both_formats_and_byte_orders(spark, tmp_path):
     assert all(got[2, z]["pixels"] == [v / 2 + 1 for v in got[1, z]["pixels"]] for z in range(4))
     bad = {r["path"].rsplit("/", 1)[1] for r in spark.read.parquet(str(tmp_path / "out/unreadable")).where("error != ''").collect()}
     assert bad == {"c_3.nii", "d_4.img", "e_5.nii.gz"}
+
+
+def test_exports_and_listings_load_once(spark, sf01, tmp_path):
+    from scanlake.sources.catalog import ingest_new_files
+    from scanlake.sources.clinical import upsert_clinical
+    from scanlake.sources.tables import read_table, table_path
+    table = str(tmp_path / "clinical")
+    loads = [sorted(upsert_clinical(spark, table_path(sf01, "scan_sessions"), table).collect()) for _ in range(2)]
+    assert loads[0] == loads[1] and len({r["scan_id"] for r in loads[0]}) == len(loads[0]) > 0
+    store, files = str(tmp_path / "store"), read_table(spark, sf01, "scan_files")
+    taken = ingest_new_files(spark, files, store).where("action = 'taken'").count()
+    ingest_new_files(spark, files, store)
+    assert spark.read.parquet(f"{store}/files").count() == taken > 0
