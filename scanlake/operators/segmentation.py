@@ -107,46 +107,29 @@ def otsu_mask(smoothed: DataFrame) -> DataFrame:
     return smoothed.mapInPandas(run, MASK_SCHEMA)
 
 
-def label_regions(mask):
-    """Sizes of the 8-connected regions of a boolean image (union-find over pixel runs)."""
+def label_regions(mask) -> list[int]:
+    """Sizes of the 8-connected regions of a boolean image.
+
+    Each row is cut into runs of foreground. Runs of neighbouring rows that touch, corners included, are linked, and
+    all runs of a region take the number of its first run.
+    """
     import numpy as np
-    h, w = mask.shape
-    parent = {}
-
-    def find(a):
-        while parent[a] != a:
-            parent[a] = parent[parent[a]]
-            a = parent[a]
-        return a
-
-    labels = np.zeros((h, w), dtype=np.int64)
-    nxt = 1
-    for i in range(h):
-        row = mask[i]
-        for j in np.flatnonzero(row):
-            neigh = []
-            if j > 0 and row[j - 1]:
-                neigh.append(labels[i, j - 1])
-            if i > 0:
-                for dj in (-1, 0, 1):
-                    jj = j + dj
-                    if 0 <= jj < w and mask[i - 1, jj]:
-                        neigh.append(labels[i - 1, jj])
-            if not neigh:
-                labels[i, j] = nxt
-                parent[nxt] = nxt
-                nxt += 1
-            else:
-                roots = [find(n) for n in neigh]
-                r = min(roots)
-                labels[i, j] = r
-                for q in roots:
-                    parent[q] = r
-    if nxt == 1:
-        return []
-    roots = np.array([find(l) for l in labels[mask]])
-    _, sizes = np.unique(roots, return_counts=True)
-    return sizes.tolist()
+    edges = np.diff(np.pad(mask, ((0, 0), (1, 1))).astype(np.int8), axis=1)
+    (row, begin), end = np.nonzero(edges == 1), np.nonzero(edges == -1)[1]
+    wide = mask.shape[1] + 2
+    # runs of the row above that end at or after this run's begin, and begin at or before its end
+    first = np.searchsorted(row * wide + end, (row - 1) * wide + begin)
+    last = np.searchsorted(row * wide + begin, (row - 1) * wide + end, side="right")
+    touching = np.maximum(last - first, 0)
+    below = np.repeat(np.arange(len(row)), touching)
+    above = np.arange(touching.sum()) - np.repeat(np.cumsum(touching) - touching, touching) + np.repeat(first, touching)
+    region = np.arange(len(row))
+    while (region[above] != region[below]).any():
+        low, high = np.minimum(region[above], region[below]), np.maximum(region[above], region[below])
+        np.minimum.at(region, high, low)
+        while (region != region[region]).any():
+            region = region[region]
+    return np.bincount(region, end - begin).astype(int)[np.unique(region)].tolist()
 
 
 def largest_region(masks: DataFrame) -> DataFrame:

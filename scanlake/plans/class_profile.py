@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from scanlake.functions.ids import norm_id
 from scanlake.functions.labels import labelled
-from scanlake.operators.features import central_roi_features, intensity_features
+from scanlake.operators.features import statistical_features
 from scanlake.operators.volumes import volumes
-from scanlake.session import cut_lineage
 from scanlake.sources.tables import read_table
 
 PROFILE_FEATURES = ["mean", "std", "median", "nonzero_ratio", "roi_mean", "roi_std", "roi_share"]
@@ -25,11 +24,8 @@ def class_profile(slices: DataFrame, labels: DataFrame) -> DataFrame:
     lab = labels.select("scan_id", "label")
     keep = (slices.select("file_id", norm_id("scan_id").alias("scan_id")).distinct()
                   .join(lab, "scan_id").select("file_id", "label"))
-    # both families read these planes: materialise them once, partitioned by file_id
-    planes = cut_lineage(volumes(slices.join(keep.select("file_id"), "file_id", "left_semi")))
-    feats = (intensity_features(planes).drop("scan_id")
-             .unionByName(central_roi_features(planes))
-             .filter(F.col("feature").isin(PROFILE_FEATURES)))
+    planes = volumes(slices.join(keep.select("file_id"), "file_id", "left_semi"))
+    feats = statistical_features(planes, [1, 3]).filter(F.col("feature").isin(PROFILE_FEATURES))
     wide = feats.groupBy("file_id").pivot("feature", PROFILE_FEATURES).agg(F.first("value"))
     j = keep.join(wide, "file_id", "left")
     return (j.groupBy("label")

@@ -34,10 +34,8 @@ def feature_table(files: DataFrame, planes: DataFrame, run_id: str) -> DataFrame
                       for i, (_, feats) in enumerate(FAMILIES, start=1) for n in feats])
     grid = files.select("scan_id", "file_id", "cdr", "label", F.explode(names).alias("_f")).select(
         "scan_id", "file_id", "cdr", "label", "_f.family", "_f.feature")
-    # the four families each aggregate these planes: materialise them once, already partitioned by file_id,
-    # so no family re-reads or re-shuffles the pixels
-    mine = cut_lineage(planes.join(files.select("file_id"), "file_id", "left_semi"))
-    computed = statistical_features(mine).select("file_id", "family", "feature", "value", F.lit(True).alias("_computed"))
+    mine = planes.join(files.select("file_id"), "file_id", "left_semi")
+    computed = cut_lineage(statistical_features(mine)).select("file_id", "family", "feature", "value", F.lit(True).alias("_computed"))
     done = computed.select("file_id").distinct().withColumn("_done", F.lit(True))
     out = (grid.join(computed, ["file_id", "family", "feature"], "left").join(done, "file_id", "left")
                .withColumn("value", F.when(F.col("_computed").isNull() & F.col("_done"), F.lit(0.0)).otherwise(F.col("value"))))
