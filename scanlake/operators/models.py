@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import logging
 import math
+import random
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.ml import Pipeline, Transformer
-from pyspark.ml.classification import LinearSVC, LogisticRegression, OneVsRest, RandomForestClassifier
+from pyspark.ml.classification import (DecisionTreeClassificationModel, LinearSVC, LogisticRegression, OneVsRest,
+                                       RandomForestClassificationModel, RandomForestClassifier)
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import PolynomialExpansion, StandardScaler
@@ -157,30 +159,58 @@ def logistic_regression(train: DataFrame, test: DataFrame, cs=(0.01, 0.1, 1, 10,
     return predictions(model, ml_frame(test)), model
 
 
+class ForestModel(RandomForestClassificationModel):
+    """A fitted forest that wraps its trees for Python only when asked.
+
+    MLlib's own class wraps all of them whenever its parameters are listed, which takes far longer than a small fit.
+    """
+
+    @property
+    def trees(self) -> list[DecisionTreeClassificationModel]:
+        return [DecisionTreeClassificationModel(tree) for tree in self._call_java("trees")]
+
+    @property
+    def depth(self) -> int:
+        """Depth of the deepest tree."""
+        return max(tree.depth() for tree in self._call_java("trees"))
+
+
+class Forest(RandomForestClassifier):
+    """MLlib's random forest, fitted to a ``ForestModel``."""
+
+    def _create_model(self, java_model) -> ForestModel:
+        return ForestModel(java_model)
+
+
 def forest_pipeline(weights: bool = True):
-    rf = RandomForestClassifier(featuresCol="vec", labelCol="label_d", seed=42)
+    rf = Forest(featuresCol="vec", labelCol="label_d", seed=42)
     if weights:
         rf.setWeightCol("weight")
     return Pipeline(stages=[rf]), rf
 
 
-def forest_search(parts, trees=(100, 200, 300), depths=(30, 10, 20), leaves=(1, 2, 4), bootstrap=(True, False)):
-    """The class-balanced forest pipeline and its best setting by weighted F1 over ``parts``."""
+def forest_search(parts, trees=(100, 200, 300), depths=(30, 10, 20), leaves=(1, 2, 4), bootstrap=(True, False),
+                  draws: int | None = None):
+    """The class-balanced forest pipeline and its best setting by weighted F1 over ``parts``.
+
+    With ``draws``, only that many settings, drawn at random from the grid, are tried.
+    """
     pipe, rf = forest_pipeline()
     grid = (ParamGridBuilder().addGrid(rf.numTrees, list(trees)).addGrid(rf.maxDepth, list(depths))
             .addGrid(rf.minInstancesPerNode, list(leaves)).addGrid(rf.bootstrap, list(bootstrap)).build())
-    return pipe, best_setting(pipe, grid, parts, "weightedFMeasure", rf.maxDepth, lambda m: max(t.depth for t in m.stages[-1].trees))
+    if draws is not None:
+        grid = random.Random(42).sample(grid, min(draws, len(grid)))
+    return pipe, best_setting(pipe, grid, parts, "weightedFMeasure", rf.maxDepth, lambda m: m.stages[-1].depth)
 
 
-def random_forest(train: DataFrame, test: DataFrame, trees=(100, 200, 300), depths=(30, 10, 20),
-                  leaves=(1, 2, 4), bootstrap=(True, False)):
+def random_forest(train: DataFrame, test: DataFrame, **search):
     """Class-balanced forest on unscaled features, chosen by stratified CV on weighted F1.
 
-    Unlimited depth is MLlib's maximum, 30.  A minimum split size has no MLlib
-    equivalent; the minimum leaf size is searched instead.
+    ``search`` are the settings of ``forest_search``. Unlimited depth is MLlib's maximum, 30.  A minimum split size
+    has no MLlib equivalent; the minimum leaf size is searched instead.
     """
     tr = compact(stratified_folds(ml_frame(train, weights=True), fold_count(train)))
-    pipe, best = forest_search(fold_parts(tr), trees, depths, leaves, bootstrap)
+    pipe, best = forest_search(fold_parts(tr), **search)
     model = pipe.fit(tr, best)
     return predictions(model, ml_frame(test)), model
 

@@ -41,13 +41,16 @@ def class_weights(rows: DataFrame, label_col: str = "label") -> DataFrame:
     return counts.select(label_col, "n", (F.lit(float(total)) / (F.lit(k) * F.col("n"))).alias("weight"))
 
 
-def sampling_targets(counts: dict[int, int], ratio: float = 0.8, focus: int | None = None) -> list[tuple]:
-    """Target per class: int(M*ratio), or int(M*0.5) / int(M*0.6) for the focus class."""
+def sampling_targets(counts: dict[int, int], ratio: float | dict[int, float] = 0.8, focus: int | None = None) -> list[tuple]:
+    """Target per class: int(M*ratio), or int(M*0.5) / int(M*0.6) for the focus class.
+
+    ``ratio`` may also name a ratio for each class; classes that it leaves out keep their count.
+    """
     m = max(counts.values())
     out = []
     for c in sorted(counts):
         if focus is None:
-            t = int(m * ratio)
+            t = int(m * (ratio.get(c, 0) if isinstance(ratio, dict) else ratio))
         else:
             t = int(m * (0.6 if c == focus else 0.5))
         out.append((c, counts[c], t, "grow") if t > counts[c] else (c, counts[c], counts[c], "auto"))

@@ -8,21 +8,25 @@ removal of rows whose outputs are not finite.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, predict_batch_udf
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scanlake.functions.hashing import u
 from scanlake.functions.labels import labelled
+from scanlake.functions.ranking import rank_within
 from scanlake.operators.splits import TRAIN, split_by_subject
 from scanlake.operators.volumes import cohort_volumes, normalize_minmax
 from scanlake.session import cut_lineage
 
+log = logging.getLogger(__name__)
+
 
 def block_means(planes: DataFrame, blocks: int = 4) -> DataFrame:
     """(file_id, scan_id, z, features): mean of each of blocks x blocks tiles of every plane.
@@ -94,9 +98,16 @@ def _accuracy(pred: DataFrame) -> float:
 
 
 def _fit_predict(name: str, train: DataFrame, evals: list[DataFrame]) -> list[float]:
-    """Default-parameter model fitted on ``train``; accuracy on each frame of ``evals``."""
+    """Default-parameter model fitted on ``train``; accuracy on each frame of ``evals``.
+
+    A small ``train`` may lack classes: the model then knows only those it has seen, and always names a single one.
+    """
     from scanlake.operators import models, neighbors
     from scanlake.plans.classification import standardize_rows
+    seen = sorted(r["label"] for r in train.select("label").distinct().collect())
+    if len(seen) == 1:
+        return [_accuracy(e.withColumn("prediction", F.lit(seen[0]))) for e in evals]
+    classes = F.array(*map(F.lit, seen))
     n = train.count()
     d = len(train.first()["features"])
     if name == "knn_classify":
@@ -115,48 +126,54 @@ def _fit_predict(name: str, train: DataFrame, evals: list[DataFrame]) -> list[fl
         var = train.select(F.explode("features").alias("v")).agg(F.var_pop("v")).first()[0] or 1.0
         pipe, kmap, svc = models.svm_pipeline(d, weights=False)
         params = {kmap.kernel: "rbf", kmap.gamma: 1.0 / (d * var), svc.regParam: 1.0 / n}
-    m = pipe.fit(models.ml_frame(train), params)
-    return [_accuracy(models.predictions(m, models.ml_frame(e))) for e in evals]
+    coded = train.withColumn("label", F.array_position(classes, F.col("label")).cast("int") - 1)
+    m = pipe.fit(models.ml_frame(coded), params)
+    named = F.element_at(classes, F.col("prediction") + 1)
+    return [_accuracy(models.predictions(m, models.ml_frame(e)).withColumn("prediction", named)) for e in evals]
 
 
 def learning_curve(rows: DataFrame, models=CURVE_MODELS, fractions=FRACTIONS, n_folds: int = 5,
                    seed: int = 42, parallelism: int = 8) -> DataFrame:
     """Mean and population std over stratified folds of train and validation accuracy per (model, fraction).
 
-    Every fold trains on the same absolute sizes, taken from the smallest
-    training part: the first ``size`` rows of the part in seeded hash order.
+    Every fold trains on the same absolute sizes, taken from the smallest training part: the first ``size`` rows of
+    the part in seeded hash order. A model that can't be fitted on a subset of any fold is logged and has null
+    accuracies for that size, as a mean over the other folds would not compare.
     """
-    from scanlake.operators.models import fold_count, stratified_folds
-    spark = rows.sparkSession
-    k = min(n_folds, fold_count(rows, n_folds))
-    folded = cut_lineage(stratified_folds(rows, k, seed=seed).withColumn("_u", u("curve", "scan_id", seed=seed)))
-    part_sizes = [r["n"] for r in folded.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()]
-    n_train = sum(part_sizes) - max(part_sizes)
+    from scanlake.operators.models import compact, fold_count, stratified_folds
+    k = fold_count(rows, n_folds)
+    folded = stratified_folds(rows, k, seed=seed).withColumn("_u", u("curve", "scan_id", seed=seed))
+    parts = folded.withColumn("part", F.explode(F.filter(F.sequence(F.lit(0), F.lit(k - 1)), lambda f: f != F.col("fold"))))
+    ranked = cut_lineage(rank_within(parts, ["part"], [F.col("_u"), F.col("scan_id")], "_r"))
+    n_train = min(r["count"] for r in ranked.groupBy("part").count().collect())  # a row per fold
     sizes = [(f, max(1, int(f * n_train))) for f in fractions]
-    order = Window.orderBy("_u", "scan_id")
-    jobs = []
-    for f in range(k):
-        part = folded.filter(F.col("fold") != f).withColumn("_r", F.row_number().over(order))
-        val = folded.filter(F.col("fold") == f)
-        for frac, size in sizes:
-            sub = part.filter(F.col("_r") <= size).drop("_r")
-            for m in models:
-                jobs.append((m, frac, size, f, sub, val))
+    folded = cut_lineage(folded)
+
+    def subset(job):
+        part, size = job
+        chosen = ranked.where((F.col("part") == part) & (F.col("_r") <= size)) if size else folded.where(F.col("fold") == part)
+        return compact(chosen.select("scan_id", "label", "features")).cache()
 
     def run(job):
-        m, frac, size, f, sub, val = job
+        model, fraction, size, part = job
+        train, validation = held[part, size], held[part, 0]
         try:
-            tr_acc, va_acc = _fit_predict(m, sub, [sub, val])
-            return (m, frac, size, f, tr_acc, va_acc)
-        except Exception:  # a model that cannot fit this subset is left out of the means
-            return None
+            return (*job, *_fit_predict(model, train, [train, validation]))
+        except Exception as reason:
+            log.warning("%s can't be fitted on %d rows of fold %d: %s", model, size, part, reason)
+            return (*job, None, None)
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        res = [r for r in pool.map(run, jobs) if r is not None]
-    df = spark.createDataFrame(res, "model string, fraction double, size int, fold int, train double, val double")
-    return df.groupBy("model", "fraction", "size").agg(
-        F.avg("train").alias("train_mean"), F.stddev_pop("train").alias("train_std"),
-        F.avg("val").alias("val_mean"), F.stddev_pop("val").alias("val_std"))
+        wanted = sorted({(part, size) for part in range(k) for size in (0, *(n for _, n in sizes))})
+        held = dict(zip(wanted, pool.map(subset, wanted)))
+        found = list(pool.map(run, [(m, f, n, part) for m in models for f, n in sizes for part in range(k)]))
+    for rows_held in held.values():
+        rows_held.unpersist()
+    scores = rows.sparkSession.createDataFrame(found, "model string, fraction double, size int, fold int, train double, val double")
+    whole = lambda stat, c: F.when(F.count(c) == k, stat(c))
+    return scores.groupBy("model", "fraction", "size").agg(
+        whole(F.avg, "train").alias("train_mean"), whole(F.stddev_pop, "train").alias("train_std"),
+        whole(F.avg, "val").alias("val_mean"), whole(F.stddev_pop, "val").alias("val_std"))
 
 
 def learning_curve_query(spark: SparkSession, root: str) -> DataFrame:

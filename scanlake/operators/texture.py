@@ -260,8 +260,6 @@ def sobel_values(vol):
             hi = [slice(None)] * 3
             lo[other], mid[other], hi[other] = slice(0, n), slice(1, n + 1), slice(2, n + 2)
             full = full[tuple(lo)] + 2 * full[tuple(mid)] + full[tuple(hi)]
-            if other != 2 and any(o not in (ax, other) and o > other for o in range(3)):
-                pass
         grads.append(full)
     gx, gy, gz = grads
     mag = np.sqrt(gx ** 2 + gy ** 2 + gz ** 2)
