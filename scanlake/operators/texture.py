@@ -130,7 +130,8 @@ def lbp_codes(img, points: int = LBP_POINTS, radius: float = LBP_RADIUS):
     for p in range(points):
         dr = round(-radius * math.sin(2 * math.pi * p / points), 5)
         dc = round(radius * math.cos(2 * math.pi * p / points), 5)
-        bits.append((_bilinear(img, rows + dr, cols + dc) >= img).astype(int))
+        # grey levels are whole numbers: the margin only absorbs rounding, which would speckle flat areas
+        bits.append((_bilinear(img, rows + dr, cols + dc) >= img - 1e-7).astype(int))
     bits = np.stack(bits)
     changes = np.sum(bits[:-1] != bits[1:], axis=0)
     return np.where(changes <= 2, bits.sum(axis=0), points + 1)
