@@ -9,10 +9,10 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanlake.llm.exact_dedup import exact_duplicates
+from scanlake.llm.exact_dedup import exact_duplicates, text_sha256
 from scanlake.llm.packing import pack_documents
 from scanlake.llm.secret_scan import mask_secrets
 from scanlake.llm.simhash import near_duplicates
@@ -26,20 +26,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return docs.where(score(F.col("text").cast("string"))["score"] < 0.5)
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each id of ``kept``; rows without an id go with a kept null."""
-    ids = kept.select(F.col("doc_id").alias("kept_doc_id")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["kept_doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+def _only(docs: DataFrame, key: Column, kept: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each ``kept_key`` of ``kept``.
+
+    ``key`` holds the id and a digest of the text, as ids may be missing or shared by different texts.
+    """
+    rows = docs.withColumn("row_key", key).dropDuplicates(["row_key"])
+    return rows.join(kept, rows["row_key"] == kept["kept_key"], "left_semi").drop("row_key")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return _only(docs, exact_duplicates(docs).where("kept"))
+    key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_sha256(F.col("text").cast("string")).alias("text_sha256"))
+    return _only(docs, key, exact_duplicates(docs).where("kept").select(F.struct("doc_id", "text_sha256").alias("kept_key")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    return _only(docs, near_duplicates(docs).where("doc_id <=> component_id"))
+    """Keep the first document of each group of near-duplicates; those without an id come last."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").cast("bigint").alias("doc_id"), F.unhex(F.sha2(text, 256)).alias("digest"))
+    found = near_duplicates(docs.select(key.alias("doc_id"), "text"), id_type="struct<no_id:boolean,doc_id:bigint,digest:binary>")
+    return _only(docs, key, found.where("doc_id = component_id").select(F.col("doc_id").alias("kept_key")))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

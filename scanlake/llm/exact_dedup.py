@@ -16,13 +16,22 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanlake.llm.texts import filled, text_slices
 from scanlake.session import cut_lineage, shuffle_partitions
 
 
+def text_sha256(text: Column) -> Column:
+    """The ``text_sha256`` by which ``exact_duplicates`` knows a text."""
+    @F.arrow_udf("string")
+    def digest(texts: pa.Array) -> pa.Array:
+        return pa.array([hashlib.sha256(t.as_buffer()).hexdigest() for t in pc.ascii_lower(filled(texts))], pa.string())
+
+    return digest(text)
+
+
 def text_digests(docs: DataFrame) -> DataFrame:
     """(doc_id, digest, probe): SHA-256 of the text with A-Z lower-cased, and an independent 64-bit hash of it."""
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -40,7 +40,7 @@ def _fingerprint(text: bytes, shingle: int, block: int = 1 << 16) -> int:
     return int.from_bytes(np.packbits(2 * ones > n).tobytes(), "big", signed=True)
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
+def fingerprints(docs: DataFrame, shingle_words: int = 3, id_type: str = "bigint") -> DataFrame:
     """(doc_id, fingerprint bigint) of every document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -49,8 +49,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found, pa.int64())],
                                                  ["doc_id", "fingerprint"])
 
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(run, "doc_id bigint, fingerprint bigint")
+    rows = docs.select(F.col("doc_id").cast(id_type).alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return rows.mapInArrow(run, f"doc_id {id_type}, fingerprint bigint")
 
 
 def linked_fingerprints(distinct: DataFrame, max_distance: int = 2) -> DataFrame:
@@ -68,14 +68,15 @@ def linked_fingerprints(distinct: DataFrame, max_distance: int = 2) -> DataFrame
             .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance))
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, id_type: str = "bigint") -> DataFrame:
     """One row per document: doc_id, fingerprint (16 hex digits), component_id (smallest doc_id that it reaches).
 
     A-Z is lower-cased; words are runs of non-blank characters. A text with fewer words than a shingle is one
     shingle; an empty or null text has fingerprint zero and is linked like any other. Repeated rows each get a row; a
-    component without any id has a null component_id. An empty table gives an empty result.
+    component without any id has a null component_id. An empty table gives an empty result. ``id_type`` is the type of
+    the ids, which can be any that has an order.
     """
-    prints = cut_lineage(fingerprints(docs, shingle_words))
+    prints = cut_lineage(fingerprints(docs, shingle_words, id_type))
     nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     edges = linked_fingerprints(prints.select("fingerprint").distinct(), max_distance)
     reached = connected_components(edges).withColumnRenamed("node", "fingerprint")
