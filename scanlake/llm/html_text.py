@@ -49,6 +49,13 @@ class PageTree(HTMLParser):
         self.feed(html)
         self.close()
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip a section of a kind that the parser doesn't know up to the next '>', as browsers do."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i, report)
+
     def _pop(self, k: int) -> None:
         for tag, _ in self.open[k:]:
             self.silent -= tag in SILENT

@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from scanlake.llm.html_text import extract_text
+from scanlake.llm.html_text import PageTree, extract_text
 from scanlake.llm.url_filter import filter_urls
 from scanlake.llm.warc import END, MARKER, read_archives, write_archives
 
@@ -39,6 +39,11 @@ def test_main_text(spark):
     assert all(found[k] == f"Title {k}{story}" for k in (*range(60), 102)) and found[100] == found[101] == ""
 
 
+@pytest.mark.parametrize("mark", ["<![ x>", "<![foo[ y ]>", "<![if !IE]>", "<![endif]>", "<![>"])
+def test_marked_sections_are_skipped(mark):
+    assert "".join(text for _, text in PageTree(f"<p>before{mark} after</p>").pieces) == "before after"
+
+
 def test_list_as_it_stood(spark):
     day = lambda d: datetime(2024, 1, d)
     entries = [("bad.org", "add", day(5)), ("bad.org", "remove", day(10)), ("bad.org", "add", day(20)), ("ok.com/x", "add", day(1)), ("bad.org", "add", day(5)), (None, "add", day(1))]
