@@ -142,7 +142,33 @@ def toxicity(model: ToxicityModel):
     return score
 
 
+def _has_evidence(evidence: tuple[frozenset, ...]):
+    """A column function: whether any word of a text is evidence."""
+    model = ToxicityModel(evidence, np.zeros(KINDS), np.zeros((2, 2)))
+
+    @F.arrow_udf("boolean")
+    def found(texts: pa.Array) -> pa.Array:
+        counts, tokens = _tokens(filled(texts))
+        coded = tokens.dictionary_encode()
+        hit = model.kinds(coded.dictionary.to_pylist())[coded.indices.to_numpy(zero_copy_only=False)] > 0
+        return pa.array(np.bincount(np.repeat(np.arange(len(counts)), counts), hit, len(counts)) > 0)
+
+    return found
+
+
 def toxic_evidence(sample: DataFrame, most: int = 20_000) -> tuple[frozenset, ...]:
+    """Toxic words of any length, and the beginnings of the longer ones.
+
+    Words too short to have a beginning are judged by the documents without longer evidence: "you" often stands beside
+    an insult, but only a short insult makes a document toxic alone.
+    """
+    whole, *parts = _surprising(sample, f"length(word) >= {PREFIXES[0]}", most)
+    rest = sample.where(~_has_evidence((whole, *parts))(F.col("text")))
+    short = _surprising(rest, f"length(word) between 1 and {PREFIXES[0] - 1}", most)[0]
+    return whole | short, *parts
+
+
+def _surprising(sample: DataFrame, candidates: str, most: int) -> tuple[frozenset, ...]:
     """Words and word beginnings found in toxic documents more often than chance allows among so many candidates.
 
     What counts is how many different words stand before them, not how many documents hold them: copies of one
@@ -154,7 +180,7 @@ def toxic_evidence(sample: DataFrame, most: int = 20_000) -> tuple[frozenset, ..
     words = F.split(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", " "), " ")
     pairs = F.arrays_zip(F.concat(F.array(F.lit("")), words).alias("before"), words.alias("word"))
     parts = F.array(*[F.struct(F.lit(n).alias("size"), F.substring("word", 1, n or 2 ** 30).alias("part")) for n in (0, *PREFIXES)])
-    seen = (sample.select("toxic", F.inline(pairs)).where("length(word) >= 4").distinct()
+    seen = (sample.select("toxic", F.inline(pairs)).where(candidates).distinct()
             .select("toxic", F.inline(parts))
             .groupBy("size", "part").agg(F.count("*").alias("n"), F.sum("toxic").alias("t")).where("t > 1"))
     share = toxic / rows
