@@ -28,9 +28,12 @@ def active_intervals(entries: DataFrame) -> DataFrame:
     """(rule, listed_at, until) for which each rule was on the list; ``until`` is null while it still is.
 
     ``entries`` has rule, action (add or remove) and dated. Of entries of one rule and time, a removal counts last.
-    Entries without a rule or date are ignored.
+    Entries without a rule or date are ignored. Case counts in a rule's path, but not in its host.
     """
-    dated = entries.where("rule is not null and dated is not null").select(F.lower(F.trim("rule")).alias("rule"), "action", "dated")
+    rule = F.trim("rule")
+    host = F.substring_index(rule, "/", 1)
+    dated = (entries.where("rule is not null and dated is not null")
+             .select(F.concat(F.lower(host), F.substring(rule, F.length(host) + 1, F.length(rule))).alias("rule"), "action", "dated"))
     states = dated.groupBy("rule", "dated").agg(F.min(F.coalesce(F.col("action") == "add", F.lit(False))).alias("listed"))
     after = F.lead("dated").over(Window.partitionBy("rule").orderBy("dated"))
     return states.withColumn("until", after).where("listed").select("rule", F.col("dated").alias("listed_at"), "until")

@@ -44,6 +44,14 @@ def test_marked_sections_are_skipped(mark):
     assert "".join(text for _, text in PageTree(f"<p>before{mark} after</p>").pieces) == "before after"
 
 
+def test_case_counts_in_the_path_of_a_rule(spark):
+    at = datetime(2024, 1, 1)
+    listed = spark.createDataFrame([(" Example.COM/Ads", "add", at), ("BAD.org", "add", at)], "rule string, action string, dated timestamp")
+    urls = ["http://example.com/Ads/x", "http://EXAMPLE.com/Ads", "http://example.com/ads/x", "http://bad.org/A"]
+    rows = spark.createDataFrame([(k, u, at) for k, u in enumerate(urls)], "page_id int, url string, fetched_at timestamp")
+    assert [r.rule for r in filter_urls(rows, listed).orderBy("page_id").collect()] == ["example.com/Ads", "example.com/Ads", None, "bad.org"]
+
+
 def test_list_as_it_stood(spark):
     day = lambda d: datetime(2024, 1, d)
     entries = [("bad.org", "add", day(5)), ("bad.org", "remove", day(10)), ("bad.org", "add", day(20)), ("ok.com/x", "add", day(1)), ("bad.org", "add", day(5)), (None, "add", day(1))]
