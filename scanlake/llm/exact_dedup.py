@@ -2,7 +2,8 @@
 
 Every task turns its texts into a sorted run with one entry per digest. The runs then meet in rounds: in round r a
 task exchanges entries only with the tasks whose number differs from its own in digit r, each of them taking the
-digests of its own share, and merges the runs that it gets. After the last round every digest lies in one place. No
+digests of its own share, and merges the runs that it gets: they arrive one after the other, and Spark's sort (a
+TimSort) finds such runs and merges them. After the last round every digest lies in one place. No
 task ever holds more than its share of the distinct digests, and a text that makes up much of the corpus shrinks to
 one entry per task before anything moves.
 """
@@ -47,19 +48,25 @@ def text_digests(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(digest, "doc_id bigint, digest binary, probe bigint")
 
 
+ENTRY = pa.schema([("digest", pa.binary()), ("probe", pa.int64()), ("keep_id", pa.int64()), ("group_size", pa.int64())])
+
+
 def _merge(keep: str):
-    """Merge a task's sorted entries: one entry per (digest, probe) with the id that stays and the row count."""
+    """Merge a task's sorted entries: one entry per (digest, probe) with the id that stays and the row count.
+
+    The greatest entry of a batch waits for the next one, which may hold more of the same text.
+    """
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
             if not batch.num_rows:
                 continue
-            rows = pa.Table.from_batches([batch])
+            rows = pa.Table.from_batches([batch]).cast(ENTRY)
             if held is not None:
                 rows = pa.concat_tables([held, rows])
             # two texts are the same entry only if the second hash confirms the digest
             merged = rows.group_by(["digest", "probe"], use_threads=False).aggregate(
-                [("keep_id", keep), ("group_size", "sum")]).rename_columns(["digest", "probe", "keep_id", "group_size"])
+                [("keep_id", keep), ("group_size", "sum")]).rename_columns(ENTRY.names).sort_by([("digest", "ascending"), ("probe", "ascending")])
             held = merged.slice(merged.num_rows - 1)
             yield from merged.slice(0, merged.num_rows - 1).to_batches()
         if held is not None:
