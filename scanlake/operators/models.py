@@ -12,19 +12,17 @@ import logging
 import math
 import random
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-import pandas as pd
-from pyspark.ml import Pipeline, Transformer
-from pyspark.ml.classification import (DecisionTreeClassificationModel, LinearSVC, LogisticRegression, OneVsRest,
-                                       RandomForestClassificationModel, RandomForestClassifier)
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import (DecisionTreeClassificationModel, LogisticRegression, RandomForestClassificationModel,
+                                       RandomForestClassifier)
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import PolynomialExpansion, StandardScaler
+from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasInputCol, HasOutputCol
+from pyspark.ml.param import Param
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +30,7 @@ from scanlake.functions.hashing import u
 from scanlake.functions.ranking import rank_within
 from scanlake.operators import sampling
 from scanlake.operators.imputation import prepared_features
+from scanlake.operators.kernel_svm import search_machines
 from scanlake.operators.matrix import to_vectors
 from scanlake.operators.splits import TEST, TRAIN
 from scanlake.session import cut_lineage, output_dir
@@ -215,135 +214,32 @@ def random_forest(train: DataFrame, test: DataFrame, **search):
     return predictions(model, ml_frame(test)), model
 
 
-class KernelMap(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
-    """Explicit kernel feature map: 'linear', 'poly' (degree-3 monomials of gamma*x) or 'rbf'
-    (random Fourier features for exp(-gamma*|x-y|^2), Rahimi and Recht 2007)."""
+SVM_COSTS, SVM_KERNELS, SVM_GAMMAS = (0.1, 1, 10, 100), ("rbf", "poly", "linear"), ("scale", "auto", 0.001, 0.01, 0.1, 1)
 
-    kernel = Param(Params._dummy(), "kernel", "linear, poly or rbf", typeConverter=TypeConverters.toString)
-    gamma = Param(Params._dummy(), "gamma", "kernel width", typeConverter=TypeConverters.toFloat)
-    dim = Param(Params._dummy(), "dim", "input dimension", typeConverter=TypeConverters.toInt)
-    components = Param(Params._dummy(), "components", "random features", typeConverter=TypeConverters.toInt)
 
-    def __init__(self, inputCol="scaled", outputCol="mapped", kernel="linear", gamma=1.0, dim=1, components=128):
-        super().__init__()
-        self._setDefault(kernel="linear", gamma=1.0, dim=1, components=128)
-        self._set(inputCol=inputCol, outputCol=outputCol, kernel=kernel, gamma=gamma, dim=dim, components=components)
+def svm_search(parts: list[tuple[DataFrame, DataFrame | None]], cs=SVM_COSTS, kernels=SVM_KERNELS, gammas=SVM_GAMMAS) -> PipelineModel:
+    """The machine with the best mean accuracy over ``parts`` (training rows, validation rows), fitted on the last part.
 
-    def _transform(self, df):
-        import numpy as np
-        k, g = self.getOrDefault(self.kernel), self.getOrDefault(self.gamma)
-        x = vector_to_array(self.getInputCol())
-        if k == "linear":
-            return df.withColumn(self.getOutputCol(), F.col(self.getInputCol()))
-        if k == "poly":
-            scaled = df.withColumn("_gx", array_to_vector(F.transform(x, lambda v: v * g)))
-            out = PolynomialExpansion(degree=3, inputCol="_gx", outputCol=self.getOutputCol()).transform(scaled)
-            return out.drop("_gx")
-        d, m = self.getOrDefault(self.dim), self.getOrDefault(self.components)
-        rng = np.random.default_rng(42)
-        w = rng.normal(0.0, math.sqrt(2 * g), size=(d, m))
-        b = rng.uniform(0, 2 * math.pi, size=m)
-        return df.withColumn(self.getOutputCol(), array_to_vector(_fourier_features(w, b)(x)))
-
-
-def _fourier_features(w, b):
-    """Arrow-batched random Fourier map sqrt(2/m) * cos(x W + b) of a column of equal-length arrays."""
-    import numpy as np
-    from pyspark.sql.functions import pandas_udf
-
-    scale = math.sqrt(2.0 / w.shape[1])
-
-    @pandas_udf("array<double>")
-    def rff(xs: pd.Series) -> pd.Series:
-        if len(xs) == 0:
-            return pd.Series([], dtype=object)
-        x = np.vstack(xs.to_numpy())
-        return pd.Series(list(scale * np.cos(x @ w + b)))
+    Training rows have a weight; the last part has no validation rows.
+    """
+    rows = [frame.select(F.lit(k).alias("part"), F.lit(fits).alias("fits"), F.col("label").cast("int").alias("label"), "features",
+                         (F.col("weight").cast("double") if fits else F.lit(1.0)).alias("weight"))
+            for k, part in enumerate(parts) for fits, frame in zip((True, False), part) if frame is not None]
+    model, scores = search_machines(compact(reduce(DataFrame.union, rows)), kernels, gammas, cs)
+    log.info("accuracy by kernel, gamma and C: %s", scores)
+    return model
 
-    return rff
 
+def svm_classifier(train: DataFrame, test: DataFrame, cs=SVM_COSTS, kernels=SVM_KERNELS, gammas=SVM_GAMMAS, balanced: bool = True):
+    """One-vs-rest support vector machine with calibrated probabilities, chosen by cross-validated accuracy.
 
-def svm_pipeline(dim: int, weights: bool = True):
-    scaler = StandardScaler(inputCol="vec", outputCol="scaled", withMean=True, withStd=True)
-    kmap = KernelMap(inputCol="scaled", outputCol="mapped", dim=dim)
-    # a solver tolerance of 1e-4 (the default is 1e-6) keeps each of the many one-vs-rest fits short
-    svc = LinearSVC(featuresCol="mapped", labelCol="label_d", tol=1e-4)
-    if weights:
-        svc.setWeightCol("weight")
-    # binary fits are latency-bound on small inputs: fit the classes concurrently
-    ovr = OneVsRest(classifier=svc, featuresCol="mapped", labelCol="label_d", predictionCol="svm_prediction",
-                    parallelism=3)
-    if weights:
-        ovr.setWeightCol("weight")
-    # logistic calibration of the one-vs-rest margins (the OvR model's raw prediction vector)
-    calib = LogisticRegression(featuresCol="rawPrediction", labelCol="label_d", rawPredictionCol="calibrated_raw",
-                               tol=1e-4)
-    return Pipeline(stages=[scaler, kmap, ovr, calib]), kmap, svc
-
-
-def kernel_svm_scores(k_train, k_test, labels, weights, c: float):
-    """One-vs-rest margins of the test rows: squared-hinge SVMs on a kernel matrix, by Newton steps on the active rows."""
-    import numpy as np
-    margins = []
-    for label in np.unique(labels):
-        y, active, beta = np.where(labels == label, 1.0, -1.0), np.ones(len(labels), bool), np.zeros(len(labels))
-        for _ in range(30):
-            at = np.flatnonzero(active)
-            beta = np.zeros(len(labels))
-            beta[at] = np.linalg.solve(k_train[np.ix_(at, at)] + np.diag(1 / (2 * c * weights[at])), y[at])
-            now = y * (k_train @ beta) < 1
-            if (now == active).all() or not now.any():
-                break
-            active = now
-        margins.append(k_test @ beta)
-    return np.column_stack(margins)
-
-
-def best_kernel_setting(spark: SparkSession, rows: pd.DataFrame, settings: list[tuple[str, float, float]]) -> tuple[str, float, float]:
-    """The (kernel, gamma, c) with the best mean accuracy over the folds of ``rows``; the first of equals."""
-    def accuracy(batches):
-        import numpy as np
-        x, y = np.vstack(rows["features"]).astype(float), rows["label"].to_numpy()
-        w, fold = rows["weight"].to_numpy(float), rows["fold"].to_numpy()
-        for batch in batches:
-            found = []
-            for kernel, gamma, c in zip(batch["kernel"], batch["gamma"], batch["c"]):
-                right = []
-                for f in np.unique(fold):
-                    fit = fold != f
-                    spread = x[fit].std(axis=0)
-                    z = (x - x[fit].mean(axis=0)) / np.where(spread > 0, spread, 1.0)
-                    inner = z @ z.T
-                    k = {"linear": lambda: inner, "poly": lambda: (gamma * inner + 1) ** 3, "rbf": lambda: np.exp(
-                        -gamma * (np.diag(inner)[:, None] + np.diag(inner) - 2 * inner))}[kernel]() + 1.0
-                    scores = kernel_svm_scores(k[np.ix_(fit, fit)], k[np.ix_(~fit, fit)], y[fit], w[fit], c)
-                    right.append((np.unique(y[fit])[scores.argmax(axis=1)] == y[~fit]).mean())
-                found.append(float(np.mean(right)))
-            yield pd.DataFrame({"no": batch["no"], "accuracy": found})
-
-    grid = spark.createDataFrame([(i, *s) for i, s in enumerate(settings)], "no int, kernel string, gamma double, c double")
-    scored = grid.repartition(len(settings)).mapInPandas(accuracy, "no int, accuracy double")
-    return settings[scored.orderBy(F.desc("accuracy"), "no").first()["no"]]
-
-
-def svm_classifier(train: DataFrame, test: DataFrame, cs=(0.1, 1, 10, 100), kernels=("rbf", "poly", "linear"),
-                   gammas=("scale", "auto", 0.001, 0.01, 0.1, 1), most_rows: int = 2000):
-    """Balanced one-vs-rest linear SVM on an explicit kernel map, with calibrated probabilities, by CV accuracy.
-
-    The grid is searched on at most ``most_rows`` training rows, drawn by a hash of their ids, with one task per
-    setting; the best setting is then fitted on all of them.
-    Logistic calibration of the one-vs-rest margins gives class probabilities.
+    Every setting is fitted and judged on all training rows. Features are scaled inside every fold; classes have
+    balanced weights unless ``balanced`` is false.
     """
-    n = train.count()
-    d = len(train.select("features").first()["features"])
-    tr = compact(stratified_folds(ml_frame(train, weights=True), fold_count(train)))
-    var = tr.select(F.explode("features").alias("v")).agg(F.var_pop("v")).first()[0] or 1.0
-    gvals = sorted({(1.0 / (d * var) if g == "scale" else 1.0 / d if g == "auto" else float(g)) for g in gammas})
-    settings = [(kern, g, float(c)) for kern in kernels for g in (gvals if kern != "linear" else [1.0]) for c in cs]
-    drawn = tr.orderBy(F.xxhash64("scan_id"), "scan_id").limit(most_rows).select("features", "label", "weight", "fold").toPandas()
-    kern, g, c = best_kernel_setting(train.sparkSession, drawn, settings)
-    pipe, kmap, svc = svm_pipeline(d)
-    model = pipe.fit(tr, {kmap.kernel: kern, kmap.gamma: g, svc.regParam: 1.0 / (c * n)})
+    weighted = ml_frame(train, weights=balanced)
+    rows = cut_lineage(stratified_folds(weighted if balanced else weighted.withColumn("weight", F.lit(1.0)), fold_count(train)))
+    folds = int(rows.agg(F.max("fold")).first()[0]) + 1
+    model = svm_search([*((rows.where(F.col("fold") != f), rows.where(F.col("fold") == f)) for f in range(folds)), (rows, None)], cs, kernels, gammas)
     return predictions(model, ml_frame(test)), model
 
 

@@ -109,7 +109,6 @@ def _fit_predict(name: str, train: DataFrame, evals: list[DataFrame]) -> list[fl
         return [_accuracy(e.withColumn("prediction", F.lit(seen[0]))) for e in evals]
     classes = F.array(*map(F.lit, seen))
     n = train.count()
-    d = len(train.first()["features"])
     if name == "knn_classify":
         out = []
         for e in evals:
@@ -122,12 +121,11 @@ def _fit_predict(name: str, train: DataFrame, evals: list[DataFrame]) -> list[fl
     elif name == "random_forest":
         pipe, rf = models.forest_pipeline(weights=False)
         params = {rf.numTrees: 100}
-    else:
-        var = train.select(F.explode("features").alias("v")).agg(F.var_pop("v")).first()[0] or 1.0
-        pipe, kmap, svc = models.svm_pipeline(d, weights=False)
-        params = {kmap.kernel: "rbf", kmap.gamma: 1.0 / (d * var), svc.regParam: 1.0 / n}
     coded = train.withColumn("label", F.array_position(classes, F.col("label")).cast("int") - 1)
-    m = pipe.fit(models.ml_frame(coded), params)
+    if name == "svm_classifier":
+        m = models.svm_classifier(coded, coded, (1,), ("rbf",), ("scale",), balanced=False)[1]
+    else:
+        m = pipe.fit(models.ml_frame(coded), params)
     named = F.element_at(classes, F.col("prediction") + 1)
     return [_accuracy(models.predictions(m, models.ml_frame(e)).withColumn("prediction", named)) for e in evals]
 

@@ -24,7 +24,7 @@ from scanlake.operators.evaluation import write_evaluation_reports
 from scanlake.operators.imputation import prepared_features, standardize_features
 from scanlake.operators.models import (compact, fold_count, forest_pipeline, forest_search, logistic_pipeline,
                                        logistic_regression, logistic_search, ml_frame, predictions, random_forest,
-                                       stratified_folds, svm_classifier, svm_pipeline)
+                                       stratified_folds, svm_classifier, svm_search)
 from scanlake.operators.selection import apply_selection
 from scanlake.operators.splits import TEST, TRAIN, choose_label_scheme, write_splits
 from scanlake.session import cut_lineage, output_dir
@@ -142,15 +142,18 @@ def resampled_parts(rows: DataFrame, method: str, focus: int | None, n_folds: in
     return [part(f) for f in range(k)]
 
 
-def fit_in_folds(name: str, train: DataFrame, sampled: DataFrame, test: DataFrame, method: str, focus: int | None = None):
-    """Class-weighted logistic regression or forest, searched with sampling inside every training fold.
+def fit_in_folds(name: str, parts: list[tuple[DataFrame, DataFrame]], sampled: DataFrame, test: DataFrame):
+    """A class-weighted model, searched over ``parts`` (see ``resampled_parts``).
 
     The best setting is fitted on ``sampled``, the resampled training rows. All rows have unscaled features; scaling is
-    a stage of the logistic pipeline. Returns (test predictions, model).
+    a stage of the models that need it. Returns (test predictions, model).
     """
-    parts = resampled_parts(train, method, focus)
-    pipe, best = logistic_search(sampled.count(), parts, weights=True) if name == "logistic_regression" else forest_search(parts)
-    model = pipe.fit(compact(ml_frame(sampled.withColumnRenamed("id", "scan_id"), weights=True)), best)
+    whole = compact(ml_frame(sampled.withColumnRenamed("id", "scan_id"), weights=True))
+    if name == "svm_classifier":
+        model = svm_search([*parts, (whole, None)])
+    else:
+        pipe, best = logistic_search(sampled.count(), parts, weights=True) if name == "logistic_regression" else forest_search(parts)
+        model = pipe.fit(whole, best)
     return predictions(model, ml_frame(test)), model
 
 
@@ -185,10 +188,11 @@ def baseline_classification(spark: SparkSession, root: str, models=MODELS, k: in
     if method == "none":
         pred, failed = fit_all(sampled.withColumnRenamed("id", "scan_id"), test, models, run_dir)
     else:
-        # logistic and forest searches resample inside each training fold; the others fit on the resampled train
-        in_folds = [m for m in models if m in ("logistic_regression", "random_forest")]
+        # searches resample inside each training fold; kNN has none and fits on the resampled train
+        in_folds = [m for m in models if m != "knn_classify"]
         pred, failed = fit_all(sampled.withColumnRenamed("id", "scan_id"), test, [m for m in models if m not in in_folds], run_dir)
-        more, also_failed = fit_each({m: partial(fit_in_folds, m, train, sampled, test, method, focus) for m in in_folds}, run_dir)
+        parts = resampled_parts(train, method, focus) if in_folds else []
+        more, also_failed = fit_each({m: partial(fit_in_folds, m, parts, sampled, test) for m in in_folds}, run_dir)
         failed |= also_failed
         found = [p for p in (pred, more) if p is not None]
         pred = reduce(DataFrame.unionByName, found) if found else None
@@ -220,7 +224,7 @@ def balanced_classification_query(spark: SparkSession, root: str) -> DataFrame:
 
 # Fixed-parameter training on a stored feature table -----------------------------------
 
-def fixed_models(train: DataFrame, test: DataFrame, d: int, weighted: bool = False) -> dict[str, DataFrame]:
+def fixed_models(train: DataFrame, test: DataFrame, weighted: bool = False) -> dict[str, DataFrame]:
     """Logistic C=1, 100-tree forest and RBF SVM C=1 (gamma 'scale') predictions on test rows."""
     n = train.count()
     tr_z, te_z = standardize_rows(train, test)
@@ -233,10 +237,7 @@ def fixed_models(train: DataFrame, test: DataFrame, d: int, weighted: bool = Fal
     pipe, rf = forest_pipeline(weights=weighted)
     rf.setNumTrees(100)
     out["random_forest"] = predictions(pipe.fit(ml_frame(train, weights=weighted)), ml_frame(test))
-    var = tr_z.select(F.explode("features").alias("v")).agg(F.var_pop("v")).first()[0] or 1.0
-    pipe, kmap, svc = svm_pipeline(d, weights=weighted)
-    params = {kmap.kernel: "rbf", kmap.gamma: 1.0 / (d * var), svc.regParam: 1.0 / n}
-    out["svm_classifier"] = predictions(pipe.fit(ml_frame(tr_z, weights=weighted), params), ml_frame(te_z))
+    out["svm_classifier"] = svm_classifier(tr_z, te_z, (1,), ("rbf",), ("scale",), weighted)[0]
     return out
 
 
@@ -279,7 +280,7 @@ def train_from_feature_store(spark: SparkSession, root: str, feature_list: str |
     vec = cut_lineage(vec)
     train = vec.filter(F.col("split") == TRAIN).select("scan_id", "label", "features")
     test = vec.filter(F.col("split") == TEST).select("scan_id", "label", "features")
-    table = comparison(fixed_models(train, test, len(names), weighted=balanced))
+    table = comparison(fixed_models(train, test, weighted=balanced))
     if out:
         table.write.mode("overwrite").parquet(out)
         table = spark.read.parquet(out)

@@ -1,17 +1,50 @@
-"""The kernel search finds the setting that fits planted signal, and beats the majority class."""
+"""Support vector machines: kernel maps, the solver, and a search that finds the setting for planted signal."""
 
 import numpy as np
-import pandas as pd
+import pytest
+from pyspark.ml import PipelineModel
 
-from scanlake.operators.models import best_kernel_setting, kernel_svm_scores
+from scanlake.operators.kernel_svm import KernelMap, minimise
+from scanlake.operators.models import ml_frame, predictions, svm_classifier
 
 
-def test_ring_needs_a_curved_kernel(spark):
+@pytest.mark.parametrize("kernel,exact", [("rbf", lambda x, y: np.exp(-0.2 * ((x[:, None] - y) ** 2).sum(-1))), ("poly", lambda x, y: (0.2 * x @ y.T) ** 3),
+                                          ("linear", lambda x, y: x @ y.T)])
+def test_maps_approximate_their_kernels(kernel, exact):
+    x = np.random.default_rng(2).normal(size=(40, 5))
+    values = KernelMap(kernel, 0.2, 5, 20_000)(x)
+    assert np.abs(values @ values.T - exact(x, x)).max() < 0.05 * exact(x, x).max()
+
+
+def test_minimise_many_functions_at_once():
+    rng = np.random.default_rng(3)
+    curves = np.stack([a @ a.T + np.eye(6) for a in rng.normal(size=(9, 6, 6))]) * np.logspace(-2, 3, 9)[:, None, None]
+    goals = rng.normal(size=(9, 6))
+
+    def evaluate(at):
+        pull = np.einsum("pij,pj->pi", curves, at - goals)
+        return ((at - goals) * pull).sum(axis=1) / 2, pull
+
+    assert np.allclose(minimise(evaluate, np.zeros((9, 6)), passes=200, tolerance=1e-9), goals, atol=1e-5)
+
+
+def test_ring_needs_a_curved_kernel(spark, tmp_path):
     rng = np.random.default_rng(1)
-    x = rng.normal(size=(120, 2))
-    label = ((x ** 2).sum(axis=1) > 1.4).astype(int)
-    rows = pd.DataFrame({"features": list(x), "label": label, "weight": 1.0, "fold": np.arange(120) % 3})
-    assert best_kernel_setting(spark, rows, [("linear", 1.0, 1.0), ("rbf", 0.5, 10.0)])[0] == "rbf"
-    k = np.exp(-0.5 * ((x[:, None] - x[None]) ** 2).sum(axis=-1)) + 1
-    scores = kernel_svm_scores(k[:80, :80], k[80:, :80], label[:80], np.ones(80), 10.0)
-    assert (scores.argmax(axis=1) == label[80:]).mean() > max(label.mean(), 1 - label.mean()) + 0.1
+    x = rng.normal(size=(240, 2)) * [1, 100]  # the second feature has another scale, the third never varies
+    label = ((x / [1, 100]) ** 2).sum(axis=1) > 1.4
+    rows = spark.createDataFrame([(f"s{k:03d}", int(c), [*map(float, v), 7.0]) for k, (v, c) in enumerate(zip(x, label))], "scan_id string, label int, features array<double>")
+    train, test = rows.where("scan_id < 's160'"), rows.where("scan_id >= 's160'")
+    found, model = svm_classifier(train, test, (1, 10), ("linear", "rbf"), ("scale", 1))
+    found = {r["scan_id"]: r for r in found.collect()}
+    assert model.stages[0].getOrDefault("kernel") == "rbf" and len(found) == 80
+    assert np.mean([r["prediction"] == r["label"] for r in found.values()]) > 0.9
+    assert all(sum(r["probability"]) == pytest.approx(1) for r in found.values())
+    model.save(str(tmp_path / "model"))
+    again = predictions(PipelineModel.load(str(tmp_path / "model")), ml_frame(test)).collect()
+    assert {r["scan_id"]: r["probability"] for r in again} == {s: r["probability"] for s, r in found.items()}
+
+
+def test_three_classes_on_a_line(spark):
+    rows = spark.createDataFrame([(f"s{k:03d}", k % 3, [k % 3 * 4 + k / 100, 1.0]) for k in range(90)], "scan_id string, label int, features array<double>")
+    found, model = svm_classifier(rows, rows, (1,), ("linear",), balanced=False)
+    assert found.where("prediction = label").count() >= 85 and model.stages[0].getOrDefault("kernel") == "linear"
