@@ -27,16 +27,23 @@ def rank_within(df: DataFrame, group_cols: list[str], order: list[Column], name:
                 buckets: int | None = None) -> DataFrame:
     """Add ``name`` = 1-based position of each row within its group in ``order``.
 
-    ``order`` must be a total order (break ties by a key).
+    ``order`` must be a total order (break ties by a key).  Rows are shuffled once: they are numbered where they lie
+    after sorting, and only the first number and the size of each group in a bucket are gathered.
     """
-    b = _bucketed(df, group_cols, order, buckets)
-    counts = b.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    n = buckets or max(shuffle_partitions(df.sparkSession), 1)
+    groups = [F.col(c) for c in group_cols]
+    at = F.monotonically_increasing_id()  # the bucket's number in the upper bits, the row's place in the lower 33
+    b = cut_lineage(df.repartitionByRange(n, *groups, *order).sortWithinPartitions(*groups, *order)
+                      .withColumn("_at", at).withColumn("_bucket", F.shiftright("_at", 33)))
+    counts = b.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first"))
     w = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*group_cols, "_bucket", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
-    inner = Window.partitionBy(*group_cols, "_bucket").orderBy(*order)
-    return (b.join(F.broadcast(offsets), [*group_cols, "_bucket"])
-             .withColumn(name, (F.row_number().over(inner) + F.col("_off")).cast("int"))
-             .drop("_bucket", "_off"))
+    starts = counts.select(*[F.col(c).alias(f"_g{i}") for i, c in enumerate(group_cols)], F.col("_bucket").alias("_b"),
+                           (F.coalesce(F.sum("_n").over(w), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    same = F.col("_bucket") == F.col("_b")
+    for i, c in enumerate(group_cols):
+        same &= F.col(c).eqNullSafe(F.col(f"_g{i}"))
+    return (b.join(starts, same).withColumn(name, (F.col("_at") + F.col("_shift")).cast("int"))
+             .drop("_bucket", "_at", "_b", "_shift", *[f"_g{i}" for i in range(len(group_cols))]))
 
 
 def cumulative_within(df: DataFrame, group_cols: list[str], order: list[Column], sum_cols: list[str],
