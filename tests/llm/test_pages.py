@@ -2,11 +2,15 @@
 
 import base64
 import hashlib
+import itertools
+import time
 from datetime import datetime
+from types import SimpleNamespace
 
+import numpy as np
 import pytest
 
-from scanlake.llm.html_text import PageTree, extract_text
+from scanlake.llm.html_text import PageTree, choose_blocks, extract_text
 from scanlake.llm.url_filter import filter_urls
 from scanlake.llm.warc import END, MARKER, read_archives, write_archives
 
@@ -39,6 +43,43 @@ def test_main_text(spark):
     assert all(found[k] == f"Title {k}{story}" for k in (*range(60), 102)) and found[100] == found[101] == ""
 
 
+MENU = '<nav><a href="/">Home</a><a href="/b">News</a></nav>'
+
+
+@pytest.mark.parametrize("page", [
+    "<title>T</title><p>First line of the story.<p>See <a class='related' href=x>this</a> paper.",
+    "<head><title>T</title><style>p{}</style><p>First line of the story.<p>See <b class=promo>this</b> paper.",
+    "<html><head><meta charset=utf-8><div><p>First line of the story.</p><span class=ad>Buy</span></div><p>See this paper.",
+    "<head><title>T</title>First line of the story.<p>See this paper.</p><!-- unfinished <p>more"])
+def test_pages_without_marks_or_with_tags_left_out(spark, page):
+    pages = spark.createDataFrame([(k, f"u{k}", page.replace("<p>First", f"{MENU}<p>First") + "<footer>All rights</footer>" * ("<!--" not in page)) for k in range(40)] + [(99, "v", page)],
+                                  "page_id long, url string, html string")
+    assert {r.text for r in extract_text(pages).collect()} == {"First line of the story.\nSee this paper."}
+
+
+def test_menus_go_even_where_nothing_is_marked(spark):
+    pages = spark.createDataFrame([(1, "u", "<div><a href=a>Home</a> <a href=b>News</a></div><div>All of the story is here.</div>")], "page_id long, url string, html string")
+    assert extract_text(pages).first().text == "All of the story is here."
+    assert extract_text(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("html", ["<div>" * 50_000, "<a " * 50_000, "<!--" * 50_000, "</a " * 50_000, "<p><table><td>" + "<div>" * 50_000, "<p>" + "<span>x" * 50_000 + "<div>" * 50_000])
+def test_hostile_pages_take_time_in_proportion(html):
+    start = time.process_time()
+    PageTree(html)
+    assert time.process_time() - start < 10
+
+
+def test_likeliest_consistent_choice():
+    rng = np.random.default_rng(4)
+    for n in range(1, 8):
+        page = SimpleNamespace(parent=[-1, *(int(rng.integers(0, k)) for k in range(1, n))])
+        likely = rng.random(n)
+        chance = lambda kept: np.prod(np.where(kept, likely, 1 - likely))
+        choices = [kept for kept in itertools.product([True, False], repeat=n) if kept[0] and all(kept[page.parent[k]] or not kept[k] for k in range(1, n))]
+        assert choose_blocks(page, likely).tolist() == list(max(choices, key=chance))
+
+
 @pytest.mark.parametrize("mark", ["<![ x>", "<![foo[ y ]>", "<![if !IE]>", "<![endif]>", "<![>"])
 def test_marked_sections_are_skipped(mark):
     assert "".join(text for _, text in PageTree(f"<p>before{mark} after</p>").pieces) == "before after"
