@@ -70,12 +70,12 @@ class WordTable:
 _UNEVEN = r"^ | $| [\s\x{0b}\x{1c}-\x{1f}\x{85}\pZ]|[\s\x{0b}\x{1c}-\x{1f}\x{85}\pZ] "
 
 
-def cut_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+def cut_words(texts: pa.Array, whole: str = "") -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Words between single spaces: which texts were cut, the number of words of each of those, and all their words.
 
-    The others hold runs of blanks that a tokenizer may join, so they must be encoded whole.
+    The others hold runs of blanks that a tokenizer may join, or match ``whole``, so they must be encoded whole.
     """
-    even = pc.invert(pc.match_substring_regex(texts, _UNEVEN))
+    even = pc.invert(pc.match_substring_regex(texts, f"{_UNEVEN}|{whole}" if whole else _UNEVEN))
     words = pc.split_pattern(texts.filter(even), " ")
     return (even.to_numpy(zero_copy_only=False), pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64),
             words.flatten())
