@@ -30,7 +30,7 @@ def count_words(docs: DataFrame, letters: str = "A-Za-zÀ-ÿ") -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, max_bytes=16 << 20):
+            for part in text_slices(batch, max_bytes=8 << 20):
                 words = pc.split_pattern_regex(pc.ascii_lower(filled(part.column("text"))), between).flatten()
                 found = pc.value_counts(words.filter(pc.greater(pc.binary_length(words), 0)))
                 yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], ["word", "n"])
@@ -138,7 +138,7 @@ def fit_cells(vocabulary: DataFrame, cell_words: int, sample_words: int) -> dict
                                max(16, len(words) * cell_words // size[length])) for length, words in sample.items()}
 
 
-def near_words(vocabulary: DataFrame, cell_words: int = 1 << 16, sample_words: int = 100_000) -> DataFrame:
+def near_words(vocabulary: DataFrame, cell_words: int = 1 << 15, sample_words: int = 100_000) -> DataFrame:
     """(word, near, near_n) for every two words of ``vocabulary`` (word, n; each word once) that are one edit apart.
 
     The edit inserts, deletes or replaces one code point. Each task searches one length and one cell of it. Words with
