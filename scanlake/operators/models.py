@@ -149,7 +149,7 @@ def logistic_search(n: int, parts, cs=(0.01, 0.1, 1, 10, 100), iters=(100, 200),
 def logistic_regression(train: DataFrame, test: DataFrame, cs=(0.01, 0.1, 1, 10, 100), iters=(100, 200)):
     """L2 logistic regression, C and iterations chosen by stratified CV on weighted F1.
 
-    Solvers are not searched: they all reach the same optimum.
+    All classes are fitted in one multinomial model. Scaling is a stage of the model, which takes unscaled features.
     """
     n = train.count()
     train = compact(stratified_folds(ml_frame(train), fold_count(train)))
@@ -295,7 +295,8 @@ def model_splits(spark: SparkSession, root: str, standardize: bool = True):
 
 
 def logistic_regression_query(spark: SparkSession, root: str) -> DataFrame:
-    train, test, _, _ = model_splits(spark, root)
+    """Test predictions; the saved model holds its scaler, so that it can score imputed features as they are."""
+    train, test, _, _ = model_splits(spark, root, standardize=False)
     found, model = logistic_regression(train, test)
     model.write().overwrite().save(output_dir(spark, "logistic_regression"))
     return found
@@ -309,7 +310,7 @@ def random_forest_query(spark, root):
 
 
 def svm_classifier_query(spark, root):
-    train, test, _, _ = model_splits(spark, root)
+    train, test, _, _ = model_splits(spark, root, standardize=False)
     return svm_classifier(train, test)[0]
 
 

@@ -15,6 +15,7 @@ import logging
 import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -215,11 +216,11 @@ def baseline_classification(spark: SparkSession, root: str, models=MODELS, k: in
 
 
 def baseline_classification_query(spark: SparkSession, root: str) -> DataFrame:
-    return baseline_classification(spark, root, run_id="baseline")
+    return baseline_classification(spark, root, run_id=f"baseline_{uuid4().hex}")
 
 
 def balanced_classification_query(spark: SparkSession, root: str) -> DataFrame:
-    return baseline_classification(spark, root, method="smote", run_id="balanced_smote")
+    return baseline_classification(spark, root, method="smote", run_id=f"balanced_smote_{uuid4().hex}")
 
 
 # Fixed-parameter training on a stored feature table -----------------------------------

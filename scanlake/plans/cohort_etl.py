@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from scanlake.operators.volumes import cohort_volumes, preprocess_volumes
 from scanlake.plans.feature_table import chosen_files, feature_table, write_feature_table
-from scanlake.session import output_dir, shuffle_partitions
+from scanlake.session import new_run_dir, shuffle_partitions
 
 SUMMARY = ["scan_id", "file_id", "label", "planes", "features"]
 
@@ -36,4 +36,4 @@ def cohort_etl(spark: SparkSession, root: str, out: str, run_id: str = "run_coho
 
 
 def cohort_etl_query(spark: SparkSession, root: str) -> DataFrame:
-    return cohort_etl(spark, root, output_dir(spark, "cohort_etl"))
+    return cohort_etl(spark, root, new_run_dir(spark, "cohort_etl"))

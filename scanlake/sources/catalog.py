@@ -199,11 +199,11 @@ def examples_per_class(slices: DataFrame, labels: DataFrame, n: int = 2) -> Data
     return r.filter(F.col("rank") <= n).select("label", "rank", "scan_id")
 
 
-def incremental_candidates(files: DataFrame, watermark: str = "2025-07-01 00:00:00") -> DataFrame:
+def incremental_candidates(files: DataFrame, watermark: str | Column = "2025-07-01 00:00:00") -> DataFrame:
     """Volume files marked 'skipped' if held by an earlier run (modified at or before W), else 'taken'."""
     c = (files.filter(_ends_with_any(F.col("path"), VOLUME_SUFFIXES))
               .groupBy("file_id", "path").agg(F.max("modification_time").alias("modification_time")))
-    held = F.col("modification_time") <= F.to_timestamp(F.lit(watermark))
+    held = F.col("modification_time") <= (F.to_timestamp(F.lit(watermark)) if isinstance(watermark, str) else watermark)
     return c.select("file_id", "path", "modification_time",
                     F.when(held, "skipped").otherwise("taken").alias("action"))
 
@@ -218,9 +218,9 @@ def ingest_new_files(spark: SparkSession, files: DataFrame, store_dir: str,
     """
     from pyspark.sql import types as T
     wm_path, store_path = f"{store_dir}/watermark", f"{store_dir}/files"
-    wm = spark.read.parquet(wm_path).agg(F.max("watermark")).first()[0] if path_exists(spark, wm_path) else None
-    wm = str(wm) if wm is not None else default_watermark
-    cand = incremental_candidates(files, wm)
+    # microseconds, as a timestamp would pass through the time zone of the machine that runs this
+    wm = spark.read.parquet(wm_path).agg(F.unix_micros(F.max("watermark"))).first()[0] if path_exists(spark, wm_path) else None
+    cand = incremental_candidates(files, default_watermark if wm is None else F.timestamp_micros(F.lit(wm)))
     taken = cand.filter(F.col("action") == "taken")
     if path_exists(spark, store_path):
         taken = taken.join(spark.read.parquet(store_path).select("file_id"), "file_id", "left_anti")

@@ -1,6 +1,9 @@
 """The scan-store catalogue on a small made-up listing: pairing, choice of files, and what is missing."""
 
+import time
+
 import pytest
+from pyspark.sql import functions as F
 
 from scanlake.functions.covariates import encode_covariates
 from scanlake.sources import catalog
@@ -53,3 +56,20 @@ def test_covariates(spark):
                                 "ses double, mmse int, etiv int, nwbv double, asf double")
     got = encode_covariates(row).first()
     assert got["clinical"] == [1, 0, 0.5, 0, 0, 1] and got["volumetric"] == [1, 1.1, 0.7]
+
+
+def test_a_second_run_takes_only_new_files_in_any_time_zone(spark, tmp_path, monkeypatch):
+    listing = lambda *rows: spark.createDataFrame([(k, path(k, 1, "n4", ".img"), t) for k, t in rows], "file_id long, path string, t string").select(
+        "file_id", "path", F.to_timestamp("t").alias("modification_time"))
+    actions = lambda found: {r["file_id"]: r["action"] for r in found.collect()}
+    first = listing((1, "2025-07-01 00:00:00"), (2, "2026-01-01 12:00:00"))
+    assert actions(catalog.ingest_new_files(spark, first, str(tmp_path))) == {1: "skipped", 2: "taken"}
+    monkeypatch.setenv("TZ", "Europe/Berlin")
+    time.tzset()
+    try:
+        again = first.union(listing((3, "2026-01-01 12:30:00")))
+        assert actions(catalog.ingest_new_files(spark, again, str(tmp_path))) == {1: "skipped", 2: "skipped", 3: "taken"}
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert sorted(r["file_id"] for r in spark.read.parquet(f"{tmp_path}/files").collect()) == [2, 3]
