@@ -12,6 +12,7 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, predict_batch_udf
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,24 +23,37 @@ from scanlake.functions.hashing import u
 from scanlake.functions.labels import labelled
 from scanlake.functions.ranking import rank_within
 from scanlake.operators.splits import TRAIN, split_by_subject
-from scanlake.operators.volumes import cohort_volumes, normalize_minmax
+from scanlake.operators.volumes import volume_range, without_copies
 from scanlake.session import cut_lineage
+from scanlake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 
 def block_means(planes: DataFrame, blocks: int = 4) -> DataFrame:
-    """(file_id, scan_id, z, features): mean of each of blocks x blocks tiles of every plane.
+    """(file_id, scan_id, z, features): mean of each of blocks x blocks tiles of every plane, empty tiles left out."""
+    @F.arrow_udf("array<double>")
+    def means(pixels: pa.Array, nx: pa.Array, ny: pa.Array) -> pa.Array:
+        found = []
+        for plane, a, b in zip(pixels, nx.to_pylist(), ny.to_pylist()):
+            tile = (np.arange(a) * blocks // a)[:, None] * blocks + np.arange(b) * blocks // b
+            voxels = np.bincount(tile.ravel(), minlength=blocks ** 2)
+            total = np.bincount(tile.ravel(), plane.values.to_numpy(zero_copy_only=False), blocks ** 2)
+            found.append(total[voxels > 0] / voxels[voxels > 0])
+        return pa.array(found, pa.list_(pa.float64()))
 
-    Voxels are combined map-side to one row per tile before the shuffle.
+    return planes.select("file_id", "scan_id", "z", means("pixels", "nx", "ny").alias("features"))
+
+
+def scaled_block_means(slices: DataFrame) -> DataFrame:
+    """Block means of every distinct plane, scaled to [0, 1] by the range of its volume; non-finite volumes dropped.
+
+    Scaling the means equals scaling the voxels, so only the means are shuffled. A constant volume gives zeros.
     """
-    v = planes.select("file_id", "scan_id", "z", "nx", "ny", F.posexplode("pixels").alias("i", "v"))
-    x = (F.col("i") / F.col("ny")).cast("int")
-    y = F.col("i") % F.col("ny")
-    tile = (F.floor(x * blocks / F.col("nx")) * blocks + F.floor(y * blocks / F.col("ny"))).cast("int")
-    t = v.groupBy("file_id", "scan_id", "z", tile.alias("tile")).agg(F.avg("v").alias("m"))
-    return t.groupBy("file_id", "scan_id", "z").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("tile", "m"))), lambda s: s["m"]).alias("features"))
+    ranges = volume_range(slices).where(~F.col("v_bad"))
+    span = F.col("v_max") - F.col("v_min")
+    scaled = F.transform("features", lambda m: F.when(span == 0, 0.0).otherwise((m - F.col("v_min")) / span))
+    return without_copies(block_means(slices)).join(ranges, "file_id").select("file_id", "scan_id", "z", scaled.alias("features"))
 
 
 def softmax(logits: Column) -> Column:
@@ -76,7 +90,7 @@ def batch_score_query(spark: SparkSession, root: str) -> DataFrame:
     """Fit a softmax-linear scorer on train-split planes, then score every plane of every volume."""
     lab = labelled(spark, root)
     splits = split_by_subject(lab).select("scan_id", "split")
-    ex = cut_lineage(block_means(normalize_minmax(cohort_volumes(spark, root))))
+    ex = cut_lineage(scaled_block_means(read_table(spark, root, "scan_slices")))
     finite = ~F.exists("features", lambda x: F.isnan(x))
     train = (ex.filter(finite).join(splits.filter(F.col("split") == TRAIN), "scan_id")
                .join(lab.select("scan_id", "label"), "scan_id")

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scanlake.operators.volumes import cohort_volumes
+from scanlake.operators.volumes import cohort_planes, without_copies
+from scanlake.session import cut_lineage
+from scanlake.sources.tables import read_table
 
 SMOOTH_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType()), T.StructField("z", T.IntegerType()),
@@ -167,20 +169,21 @@ def recommend_slice_range(profile: DataFrame, share: float = 0.7) -> DataFrame:
 # Queries -------------------------------------------------------------------------------
 
 def smooth_slices_query(spark: SparkSession, root: str) -> DataFrame:
-    return smooth_slices(cohort_volumes(spark, root))
+    return smooth_slices(cohort_planes(spark, root))
 
 
 def otsu_mask_query(spark, root):
-    return otsu_mask(smooth_slices(cohort_volumes(spark, root))).drop("nx", "ny")
+    return otsu_mask(smooth_slices(cohort_planes(spark, root))).drop("nx", "ny")
 
 
 def largest_region_query(spark, root):
-    return largest_region(otsu_mask(smooth_slices(cohort_volumes(spark, root))))
+    """Regions of every stored plane; repeated planes are dropped from the result, which holds no pixels."""
+    return without_copies(largest_region(otsu_mask(smooth_slices(read_table(spark, root, "scan_slices")))))
 
 
 def area_profile_query(spark, root):
-    return area_profile(largest_region(otsu_mask(smooth_slices(cohort_volumes(spark, root)))))
+    return area_profile(largest_region_query(spark, root))
 
 
 def recommend_slice_range_query(spark, root):
-    return recommend_slice_range(area_profile_query(spark, root))
+    return recommend_slice_range(cut_lineage(area_profile_query(spark, root)))

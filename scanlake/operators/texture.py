@@ -202,17 +202,15 @@ def gabor_plane_features(planes: DataFrame) -> DataFrame:
 
 
 def texture_planes(planes: DataFrame) -> DataFrame:
-    """The quarter, half and three-quarter planes of each volume, with their multiplicity."""
-    sides = planes.groupBy("file_id").agg(F.max("nz").alias("_nz"))
-    idx = sides.select("file_id", F.explode(F.array((F.col("_nz") / 4).cast("int"), (F.col("_nz") / 2).cast("int"),
-                                                    (3 * F.col("_nz") / 4).cast("int"))).alias("z"))
-    return idx.groupBy("file_id", "z").agg(F.count(F.lit(1)).alias("times"))
+    """The quarter, half and three-quarter planes of each volume, with how often each was chosen (small volumes)."""
+    chosen = sum((F.col("z") == (k * F.col("nz") / 4).cast("int")).cast("int") for k in (1, 2, 3))
+    return planes.withColumn("times", chosen).where("times > 0")
 
 
 def _over_slices(planes: DataFrame, plane_fn) -> DataFrame:
-    sel = texture_planes(planes)
-    chosen = planes.join(sel.select("file_id", "z"), ["file_id", "z"], "left_semi")
-    feats = plane_fn(chosen).join(sel, ["file_id", "z"])
+    """Mean over the chosen planes of the values that ``plane_fn`` finds."""
+    chosen = texture_planes(planes)
+    feats = plane_fn(chosen).join(chosen.select("file_id", "z", "times"), ["file_id", "z"])
     return feats.groupBy("file_id", "feature").agg(
         (F.sum(F.col("value") * F.col("times")) / F.sum(F.when(F.col("value").isNotNull(), F.col("times")))).alias("value"))
 
@@ -293,7 +291,7 @@ def glcm_features_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lbp_features_query(spark, root):
-    return lbp_features(cohort_volumes(spark, root))
+    return lbp_features(volumes(texture_planes(read_table(spark, root, "scan_slices"))))
 
 
 def gabor_features_query(spark, root):
@@ -305,4 +303,4 @@ def edge_features_query(spark, root):
 
 
 def texture_over_slices_query(spark, root):
-    return texture_over_slices(cohort_volumes(spark, root))
+    return texture_over_slices(volumes(texture_planes(read_table(spark, root, "scan_slices"))))

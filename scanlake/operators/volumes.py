@@ -1,25 +1,29 @@
 """Volume and plane operators over the ``slices`` layout.
 
 A volume is the set of plane rows of one ``file_id``; voxel (x, y) of plane
-z is ``pixels[x*ny + y]``.  Planes are shuffled once, by ``file_id``, to drop
-repeated planes; per-volume statistics are then aggregated in the same
-partitioning and joined back without another exchange.  Per-plane work uses
-higher-order array functions so it stays in the JVM.
+z is ``pixels[x*ny + y]``.  Jobs over whole volumes shuffle the planes once, by
+``file_id``, to drop repeated planes; per-volume statistics are then aggregated
+in the same partitioning and joined back without another exchange.  Jobs that
+take one plane at a time leave the pixels where they are: those with small
+results drop repeats from the results, the others read ``cohort_planes``.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scanlake.functions.ids import norm_id, subject_of
 from scanlake.functions.labels import labelled
-from scanlake.session import new_run_dir
+from scanlake.session import cut_lineage, new_run_dir
 from scanlake.sources.tables import read_table
 
 INF = float("inf")
 PLANE_COLUMNS = ["file_id", "scan_id", "z", "nx", "ny", "nz", "pixels"]
+MOST_BROADCAST_REPEATS = 300_000  # about 60 MB of keys and file names
 
 
 def finite(v: Column) -> Column:
@@ -254,23 +258,30 @@ def informative_slices(planes: DataFrame, k: int = 5, lo: int = 4, hi: int = 39,
     return top.select("file_id", F.row_number().over(per.orderBy("z")).alias("rank"), "z", "score")
 
 
-def intensity_histogram(planes: DataFrame, bins: int = 50) -> DataFrame:
-    """Density histogram of every finite plane over [min, max] ([v-0.5, v+0.5] if constant)."""
-    p = planes.filter(~has_nonfinite()).select(
-        "file_id", "z", "pixels", F.array_min("pixels").alias("_mn"), F.array_max("pixels").alias("_mx"))
-    const = F.col("_mn") == F.col("_mx")
-    p = p.select("file_id", "z", "pixels", F.size("pixels").alias("_n"),
-                 F.when(const, F.col("_mn") - 0.5).otherwise(F.col("_mn")).alias("lo"),
-                 F.when(const, F.col("_mx") + 0.5).otherwise(F.col("_mx")).alias("hi"))
-    wdt = (F.col("hi") - F.col("lo")) / bins
-    vox = p.select("file_id", "z", "lo", "hi", "_n", F.explode("pixels").alias("v"))
-    b = F.least(F.floor((F.col("v") - F.col("lo")) / (F.col("hi") - F.col("lo")) * bins), F.lit(bins - 1)).cast("int")
-    counts = vox.groupBy("file_id", "z", b.alias("bin")).agg(F.count(F.lit(1)).alias("_c"))
-    grid = p.select("file_id", "z", "lo", "hi", "_n", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    j = grid.join(counts, ["file_id", "z", "bin"], "left")
-    return j.select("file_id", "z", "bin", (F.col("lo") + F.col("bin") * wdt).alias("lower"),
-                    (F.col("lo") + (F.col("bin") + 1) * wdt).alias("upper"),
-                    (F.coalesce(F.col("_c"), F.lit(0)) / (F.col("_n") * wdt)).alias("density"))
+def histogram_counts(planes: DataFrame, bins: int = 50) -> DataFrame:
+    """One row per finite plane: its range ([v-0.5, v+0.5] if constant), its size and the voxels in each equal bin."""
+    @F.arrow_udf("array<bigint>")
+    def count(pixels: pa.Array, lows: pa.Array, highs: pa.Array) -> pa.Array:
+        found = []
+        for plane, lo, hi in zip(pixels, lows.to_pylist(), highs.to_pylist()):
+            place = np.floor((plane.values.to_numpy(zero_copy_only=False) - lo) / (hi - lo) * bins)
+            found.append(np.bincount(np.minimum(place, bins - 1).astype(np.int64), minlength=bins))
+        return pa.array(found, pa.list_(pa.int64()))
+
+    low, high = F.array_min("pixels"), F.array_max("pixels")
+    ranged = planes.filter((F.size("pixels") > 0) & ~has_nonfinite()).select(
+        "file_id", "z", "pixels", F.when(low == high, low - 0.5).otherwise(low).alias("lo"),
+        F.when(low == high, high + 0.5).otherwise(high).alias("hi"))
+    return ranged.select("file_id", "z", "lo", "hi", F.size("pixels").alias("voxels"), count("pixels", "lo", "hi").alias("counts"))
+
+
+def intensity_histogram(counts: DataFrame) -> DataFrame:
+    """Density histogram of every plane, one row per bin, from ``histogram_counts``."""
+    width = (F.col("hi") - F.col("lo")) / F.size("counts")
+    return (counts.select("file_id", "z", "lo", "voxels", width.alias("width"), F.posexplode("counts").alias("bin", "n"))
+            .select("file_id", "z", "bin", (F.col("lo") + F.col("bin") * F.col("width")).alias("lower"),
+                    (F.col("lo") + (F.col("bin") + 1) * F.col("width")).alias("upper"),
+                    (F.col("n") / (F.col("voxels") * F.col("width"))).alias("density")))
 
 
 def extract_patches(planes: DataFrame, p: int = 4) -> DataFrame:
@@ -293,6 +304,23 @@ def cohort_volumes(spark: SparkSession, root: str) -> DataFrame:
     return volumes(read_table(spark, root, "scan_slices"))
 
 
+def cohort_planes(spark: SparkSession, root: str, most_repeats: int = MOST_BROADCAST_REPEATS) -> DataFrame:
+    """Distinct planes without a shuffle of their pixels, for work on one plane at a time.
+
+    A first pass reads only the keys and lists the planes stored more than once, each with the place of its first row.
+    The pixels are then read in place, and rows elsewhere that repeat a listed plane are left out. A list of more than
+    ``most_repeats`` planes is too long to send to every task: copies are then dropped by a shuffle.
+    """
+    table = read_table(spark, root, "scan_slices")
+    placed = table.withColumn("place", F.struct("_metadata.file_path", "_metadata.row_index"))
+    repeated = cut_lineage(placed.groupBy("file_id", "z").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("rows"))
+                           .where("rows > 1").select(F.col("file_id").alias("file"), F.col("z").alias("plane"), "first"))
+    if repeated.count() > most_repeats:
+        return volumes(table)
+    repeats = F.col("file_id").eqNullSafe(F.col("file")) & F.col("z").eqNullSafe(F.col("plane")) & (F.col("place") != F.col("first"))
+    return placed.join(F.broadcast(repeated), repeats, "left_anti").select(*PLANE_COLUMNS)
+
+
 def normalize_minmax_query(spark, root):
     return normalize_minmax(cohort_volumes(spark, root)).select("file_id", "z", "nx", "ny", "nz", "pixels")
 
@@ -347,11 +375,11 @@ def informative_slices_query(spark, root):
 
 
 def intensity_histogram_query(spark, root):
-    return intensity_histogram(cohort_volumes(spark, root))
+    return intensity_histogram(without_copies(histogram_counts(read_table(spark, root, "scan_slices"))))
 
 
 def extract_patches_query(spark, root):
-    return extract_patches(cohort_volumes(spark, root))
+    return extract_patches(cohort_planes(spark, root))
 
 
 SLICE_STATS_SQL = """

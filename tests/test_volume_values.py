@@ -68,7 +68,7 @@ def test_resampling_is_linear_along_each_axis(planes, cubes):
 
 def test_plane_statistics_scaling_patches_and_histograms(planes, cubes):
     stats, tiles = by_plane(volumes.slice_stats(planes), "file_id", "z"), by_plane(volumes.extract_patches(planes, 4), "file_id", "z", "patch")
-    bins, scaled = by_plane(volumes.intensity_histogram(planes, 7), "file_id", "z", "bin"), by_plane(volumes.normalize_guarded(planes), "file_id", "z")
+    bins, scaled = by_plane(volumes.intensity_histogram(volumes.histogram_counts(planes, 7)), "file_id", "z", "bin"), by_plane(volumes.normalize_guarded(planes), "file_id", "z")
     for file, v in cubes.items():
         for z, image in enumerate(v):
             row = stats[file, z]
@@ -125,3 +125,11 @@ def test_area_profile_and_recommended_range(spark):
     rows = {r["z"]: (r["volumes"], r["mean_area"], r["std_area"]) for r in profile.collect()}
     assert rows[2] == (2, 100.0, 1.0)
     assert tuple(segmentation.recommend_slice_range(profile).first()) == (2, 1, 4, 100.0)
+
+
+def test_repeated_planes_are_dropped_in_place(spark, planes, tmp_path):
+    planes.union(planes.where("z < 2")).union(planes.where("z = 1")).repartition(5).write.parquet(f"{tmp_path}/scan_slices.parquet")
+    want = sorted(map(str, planes.collect()))
+    found = volumes.cohort_planes(spark, str(tmp_path))
+    assert sorted(map(str, found.collect())) == want == sorted(map(str, volumes.cohort_planes(spark, str(tmp_path), most_repeats=1).collect()))
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
