@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,3 +98,21 @@ def output_dir(spark: SparkSession, job: str) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder for one run of a job, so that readers of an earlier run keep their files."""
     return f"{output_dir(spark, job)}/{uuid.uuid4().hex}"
+
+
+def state_dir(spark: SparkSession, job: str, source: str, glob: str | None = None) -> str:
+    """A job's folder for checkpoints and tables that later runs go on from, distinct per source."""
+    tag = hashlib.sha1(f"{source}|{glob}".encode()).hexdigest()[:12]
+    return f"{output_dir(spark, job)}/{tag}"
+
+
+def new_version(table_dir: str) -> str:
+    """A folder for the next version of a table; names sort by time."""
+    return f"{table_dir}/{time.time_ns():020d}-{uuid.uuid4().hex}"
+
+
+def newest_version(spark: SparkSession, table_dir: str) -> str | None:
+    """The newest version below ``table_dir`` that was written to its end, if any."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_dir}/*/_SUCCESS")
+    done = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    return max((f.getPath().getParent().toString() for f in done), default=None)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from scanlake.functions.ids import SCAN_ID_PATTERN, last_segment, norm_id, session_of, subject_of
 from scanlake.functions.labels import labelled
 from scanlake.functions.ranking import rank_within
-from scanlake.session import new_run_dir, path_exists
+from scanlake.session import new_run_dir, new_version, newest_version, path_exists, state_dir
 from scanlake.sources.clinical import clinical_rows
 from scanlake.sources.tables import read_table
 
@@ -210,24 +210,23 @@ def incremental_candidates(files: DataFrame, watermark: str | Column = "2025-07-
 
 def ingest_new_files(spark: SparkSession, files: DataFrame, store_dir: str,
                      default_watermark: str = "2025-07-01 00:00:00") -> DataFrame:
-    """Append files not yet held to ``store_dir/files`` and advance ``store_dir/watermark``.
+    """Append files not yet held to ``store_dir/files`` and write the new watermark below ``store_dir/watermark``.
 
     The file store itself is the source of truth: files already there are
     anti-joined away before the append, so a rerun or a restart after a
     stop between the append and the watermark update takes nothing twice.
     """
-    from pyspark.sql import types as T
-    wm_path, store_path = f"{store_dir}/watermark", f"{store_dir}/files"
+    store_path, last = f"{store_dir}/files", newest_version(spark, f"{store_dir}/watermark")
     # microseconds, as a timestamp would pass through the time zone of the machine that runs this
-    wm = spark.read.parquet(wm_path).agg(F.unix_micros(F.max("watermark"))).first()[0] if path_exists(spark, wm_path) else None
+    wm = spark.read.parquet(last).agg(F.unix_micros(F.max("watermark"))).first()[0] if last else None
     cand = incremental_candidates(files, default_watermark if wm is None else F.timestamp_micros(F.lit(wm)))
     taken = cand.filter(F.col("action") == "taken")
     if path_exists(spark, store_path):
-        taken = taken.join(spark.read.parquet(store_path).select("file_id"), "file_id", "left_anti")
+        held = spark.read.schema(taken.schema).parquet(store_path)  # a first run that was stopped leaves no files
+        taken = taken.join(held.select("file_id"), "file_id", "left_anti")
     taken.write.mode("append").parquet(store_path)
-    new_wm = spark.read.parquet(store_path).agg(F.max("modification_time").alias("watermark"))
-    new_wm.select(F.col("watermark").cast(T.TimestampType())).write.mode("overwrite").parquet(wm_path + "_next")
-    spark.read.parquet(wm_path + "_next").write.mode("overwrite").parquet(wm_path)
+    newest = spark.read.parquet(store_path).agg(F.max("modification_time").alias("watermark"))
+    newest.write.parquet(new_version(f"{store_dir}/watermark"))
     return cand
 
 
@@ -289,8 +288,13 @@ def examples_per_class_query(spark, root):
 
 
 def incremental_file_ingest_query(spark, root):
-    """Take the listed files into a new store and report what was taken and skipped."""
-    return ingest_new_files(spark, _files(spark, root), new_run_dir(spark, "file_store"))
+    """Take the listed files into the store that earlier runs filled.
+
+    The report counts a file as taken if it came after the first watermark, in this run or an earlier one.
+    """
+    files = _files(spark, root)
+    ingest_new_files(spark, files, state_dir(spark, "file_store", root))
+    return incremental_candidates(files)
 
 
 PROFILE_SHAPES_SQL = """

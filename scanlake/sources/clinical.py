@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from scanlake.functions.ids import norm_id, session_of, subject_of
-from scanlake.session import cut_lineage, new_run_dir, path_exists
+from scanlake.session import cut_lineage, new_version, newest_version, state_dir
 from scanlake.sources.tables import SCAN_SESSIONS, read_table, table_path
 
 # A CDR text is usable when it is a plain decimal number (no comma decimals, no NaN words).
@@ -66,29 +66,27 @@ def clinical_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clinical_ingest_query(spark: SparkSession, root: str) -> DataFrame:
-    """Load the export into a new clinical table and return its rows."""
-    return upsert_clinical(spark, table_path(root, "scan_sessions"), new_run_dir(spark, "clinical"))
+    """Merge the export into the clinical table that earlier runs left, and return the cleaned rows of the export."""
+    upsert_clinical(spark, table_path(root, "scan_sessions"), state_dir(spark, "clinical", root))
+    return clinical_rows(spark, root)
 
 
 def upsert_clinical(spark: SparkSession, export_path: str, table_dir: str) -> DataFrame:
-    """Merge a new export into the clinical table at ``table_dir``; latest export wins.
+    """Merge a new export into the clinical table at ``table_dir``; latest export wins. Returns the cleaned table.
 
-    The raw versions kept so far are unioned with the new export, resolved
-    again, and written back; the merged frame is checkpointed first so the
-    overwrite never reads the files it replaces.  Rows whose CDR text is not
-    a number are written to ``table_dir/quarantine``.
+    Each run writes a new version below ``versions``, ``quarantine`` (rows whose CDR text is not a number) and
+    ``clinical`` and goes on from the newest complete one. A stopped run thus loses nothing, and readers of an older
+    version keep their files; old versions stay until somebody removes them.
     """
-    new = spark.read.schema(SCAN_SESSIONS).parquet(export_path)
-    raw_dir = f"{table_dir}/versions"
-    merged = spark.read.schema(SCAN_SESSIONS).parquet(raw_dir).unionByName(new) if path_exists(spark, raw_dir) else new
-    resolved = latest_versions(merged).select(*[c for c in SCAN_SESSIONS.fieldNames()])
-    resolved = cut_lineage(resolved)
-    resolved.write.mode("overwrite").parquet(raw_dir)
-    stored = spark.read.schema(SCAN_SESSIONS).parquet(raw_dir)
-    quarantined_cdr(stored).write.mode("overwrite").parquet(f"{table_dir}/quarantine")
-    cleaned = clinical_ingest(stored)
-    cleaned.write.mode("overwrite").parquet(f"{table_dir}/clinical")
-    return spark.read.parquet(f"{table_dir}/clinical")
+    merged = spark.read.schema(SCAN_SESSIONS).parquet(export_path)
+    if last := newest_version(spark, f"{table_dir}/versions"):
+        merged = merged.unionByName(spark.read.schema(SCAN_SESSIONS).parquet(last))
+    versions, quarantine, clinical = (new_version(f"{table_dir}/{t}") for t in ("versions", "quarantine", "clinical"))
+    latest_versions(merged).select(*SCAN_SESSIONS.fieldNames()).write.parquet(versions)
+    stored = spark.read.schema(SCAN_SESSIONS).parquet(versions)
+    quarantined_cdr(stored).write.parquet(quarantine)
+    clinical_ingest(stored).write.parquet(clinical)
+    return spark.read.parquet(clinical)
 
 
 def read_clinical_csv(spark: SparkSession, path: str, quarantine: str) -> DataFrame:

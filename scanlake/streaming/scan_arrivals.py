@@ -16,9 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scanlake.functions.ids import SCAN_ID_PATTERN, last_segment
 from scanlake.sources.catalog import scan_file_catalog
-from scanlake.session import path_exists
+from scanlake.session import path_exists, state_dir
 from scanlake.sources.tables import SCAN_FILES, read_table
-from scanlake.streaming.upsert import bucket_of, state_dir, upsert
+from scanlake.streaming.upsert import bucket_of, upsert
 
 READY_COLUMNS = ["scan_id", "n_images", "n_ok", "first_seen", "last_seen", "ready"]
 BUCKETS = 64

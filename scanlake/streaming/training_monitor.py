@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from scanlake.operators.training import EPOCH_KEY, LOG_KEY, epoch_aggregates
+from scanlake.session import state_dir
 from scanlake.sources.tables import TRAINING_LOG
-from scanlake.streaming.upsert import state_dir, upsert
+from scanlake.streaming.upsert import upsert
 
 METRIC_COLUMNS = ["run_id", "epoch", "phase", "accuracy", "mean_loss", "batches", "nan_batches"]
 

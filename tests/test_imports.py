@@ -64,3 +64,24 @@ def test_exports_and_listings_load_once(spark, sf01, tmp_path):
     taken = ingest_new_files(spark, files, store).where("action = 'taken'").count()
     ingest_new_files(spark, files, store)
     assert spark.read.parquet(f"{store}/files").count() == taken > 0
+
+
+def test_ingests_go_on_from_earlier_runs(spark, tmp_path):
+    from scanlake.session import newest_version, state_dir
+    from scanlake.sources.catalog import incremental_file_ingest_query
+    from scanlake.sources.clinical import clinical_ingest_query
+    session = "'F' AS sex, 'R' AS hand, 70 AS age, 2 AS educ, 2D AS ses, 1500 AS etiv, 0.7D AS nwbv, 1.2D AS asf, CAST(null AS int) AS delay"
+    export = lambda *rows: spark.sql(" UNION ALL ".join(f"SELECT '{s}' AS scan_id, {session}, {m} AS mmse, '0.5' AS cdr, timestamp'{t}' AS exported_at" for s, m, t in rows))
+    listing = lambda *rows: spark.createDataFrame(rows, "file_id long, path string, day string").selectExpr("file_id", "path", "1L AS length", "timestamp(day) AS modification_time")
+    root = str(tmp_path)
+    for sessions, files in ((export(("NSC1_1_MR1", 20, "2025-01-01"), ("NSC1_2_MR1", 25, "2025-01-01")), listing((1, "a.img", "2025-01-01"), (2, "b.img", "2025-09-01"))),
+                            (export(("nsc1_1_mr1", 29, "2025-02-01")), listing((2, "b.img", "2025-09-01"), (3, "c.img", "2025-10-01")))):
+        sessions.write.mode("overwrite").parquet(f"{root}/scan_sessions.parquet")
+        files.write.mode("overwrite").parquet(f"{root}/scan_files.parquet")
+        clinical = clinical_ingest_query(spark, root).collect()
+        actions = {r["file_id"]: r["action"] for r in incremental_file_ingest_query(spark, root).collect()}
+    assert [(r["scan_id"], r["mmse"]) for r in clinical] == [("NSC1_1_MR1", 29)] and actions == {2: "taken", 3: "taken"}
+    table = spark.read.parquet(newest_version(spark, f"{state_dir(spark, 'clinical', root)}/clinical"))
+    assert {r["scan_id"]: r["mmse"] for r in table.collect()} == {"NSC1_1_MR1": 29, "NSC1_2_MR1": 25}
+    store = spark.read.parquet(f"{state_dir(spark, 'file_store', root)}/files")
+    assert sorted(r["file_id"] for r in store.collect()) == [2, 3]
