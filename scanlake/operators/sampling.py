@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from scanlake.functions.hashing import u
 from scanlake.functions.ranking import rank_within
 from scanlake.operators.splits import TRAIN, subject_splits
-from scanlake.sources.feature_store import cohort_matrix
+from scanlake.session import cut_lineage
+from scanlake.sources.feature_store import latest_run_id
+from scanlake.sources.tables import read_table
 
 
 def class_counts(rows: DataFrame, label_col: str = "label") -> dict[int, int]:
@@ -180,10 +182,11 @@ def labelled_splits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_feature_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Train rows of the latest feature run (scan_id, label)."""
-    wide, _ = cohort_matrix(spark, root)
-    train = subject_splits(spark, root).filter(F.col("split") == TRAIN).select("scan_id")
-    return wide.select("scan_id", "label").join(train, "scan_id", "left_semi")
+    """Train rows of the latest feature run (scan_id, label), held because every sampler reads them several times."""
+    store = read_table(spark, root, "feature_store")
+    scans = store.where(F.col("run_id") == latest_run_id(store)).select("scan_id").distinct()
+    train = subject_splits(spark, root).where(F.col("split") == TRAIN)
+    return cut_lineage(train.join(scans, "scan_id", "left_semi").select("scan_id", "label"))
 
 
 def class_distribution_query(spark: SparkSession, root: str) -> DataFrame:
