@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from scanlake.functions.ids import SCAN_ID_PATTERN, last_segment
 from scanlake.sources.catalog import scan_file_catalog
 from scanlake.session import path_exists, state_dir
-from scanlake.sources.tables import SCAN_FILES, read_table
+from scanlake.sources.tables import SCAN_FILES, read_table, table_files
 from scanlake.streaming.upsert import bucket_of, upsert
 
 READY_COLUMNS = ["scan_id", "n_images", "n_ok", "first_seen", "last_seen", "ready"]
@@ -57,7 +57,7 @@ def start_scan_arrivals(spark: SparkSession, source: str, headers: DataFrame, ba
         if path_exists(spark, store):
             new = new.join(spark.read.parquet(store).select("file_id"), "file_id", "left_anti")
         new = new.withColumn("_bucket", bucket_of("_scan", BUCKETS))
-        new.write.mode("append").partitionBy("_bucket").parquet(store)
+        new.repartition("_bucket").write.mode("append").partitionBy("_bucket").parquet(store)
         affected = batch.select(path_scan_id().alias("_scan")).filter(F.col("_scan").isNotNull()).distinct()
         if not path_exists(spark, store) or affected.limit(1).count() == 0:
             return
@@ -80,5 +80,6 @@ def stream_scan_arrivals_query(spark: SparkSession, root: str) -> DataFrame:
     """Read the scan_files table as a stream until drained; return the readiness table."""
     base = state_dir(spark, "stream_scan_arrivals", root, "scan_files.parquet")
     headers = read_table(spark, root, "volume_headers")
-    start_scan_arrivals(spark, root, headers, base, glob="scan_files.parquet").awaitTermination()
+    source, glob = table_files(spark, root, "scan_files")
+    start_scan_arrivals(spark, source, headers, base, glob=glob).awaitTermination()
     return read_readiness(spark, base)

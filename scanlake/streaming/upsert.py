@@ -26,7 +26,8 @@ def upsert(updates: DataFrame, path: str, key: list[str], partition: str) -> Non
         merged = updates
     # the table is read and rewritten by the same job: materialise the merge first
     merged = cut_lineage(merged)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # one file per partition and update, however many tasks made the rows
+    (merged.repartition(partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(partition).parquet(path))
 
 

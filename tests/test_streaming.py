@@ -88,3 +88,17 @@ def test_scan_arrivals_header_after_image(spark, tmp_path):
     assert sorted(map(tuple, batch.select(*scan_arrivals.READY_COLUMNS).collect())) == \
         sorted(map(tuple, scan_arrivals.read_readiness(spark, base).collect()))
     assert scan_file_catalog(spark.createDataFrame(files, SCAN_FILES), headers).count() == 2
+
+
+def test_streams_read_tables_stored_as_folders(spark, tmp_path):
+    root, rows = str(tmp_path), log_rows()
+    scan = "NSC1_0000003_MR1"
+    path = f"scans/disc1/{scan}/PROCESSED/MPRAGE/T88_111/{scan}_mpr_n4_anon_111_t88_masked_gfc"
+    files = [(1, path + ".img", 10, T0), (2, path + ".hdr", 1, T0)]
+    headers = [(2, path + ".hdr", [44, 52, 44], None, None, None, "float", "<", None, None, None)]
+    write_chunks(spark, rows, f"{root}/training_log.parquet", TRAINING_LOG, [rows[:20], rows[20:]])
+    write_chunks(spark, files, f"{root}/scan_files.parquet", SCAN_FILES, [files[:1], files[1:]])
+    write_chunks(spark, headers, f"{root}/volume_headers.parquet", VOLUME_HEADERS, [headers])
+    same(training_monitor.stream_training_monitor_query(spark, root), epoch_metrics(spark.createDataFrame(rows, TRAINING_LOG)),
+         training_monitor.METRIC_COLUMNS)
+    assert [(r["scan_id"], r["n_ok"]) for r in scan_arrivals.stream_scan_arrivals_query(spark, root).collect()] == [(scan, 1)]
