@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scanlake.operators.training import EPOCH_KEY, LOG_KEY, epoch_aggregates
 from scanlake.session import state_dir
-from scanlake.sources.tables import TRAINING_LOG
+from scanlake.sources.tables import TRAINING_LOG, table_files
 from scanlake.streaming.upsert import upsert
 
 METRIC_COLUMNS = ["run_id", "epoch", "phase", "accuracy", "mean_loss", "batches", "nan_batches"]
@@ -49,5 +49,6 @@ def read_metrics(spark: SparkSession, base: str) -> DataFrame:
 def stream_training_monitor_query(spark: SparkSession, root: str) -> DataFrame:
     """Read the training_log table as a stream until it is drained; return the metrics table."""
     base = state_dir(spark, "stream_training_monitor", root, "training_log.parquet")
-    start_training_monitor(spark, root, base, glob="training_log.parquet").awaitTermination()
+    source, glob = table_files(spark, root, "training_log")
+    start_training_monitor(spark, source, base, glob=glob).awaitTermination()
     return read_metrics(spark, base)
