@@ -1,7 +1,7 @@
 """Plane smoothing, Otsu foreground masks and connected regions, and their cohort profile.
 
-Smoothing, thresholding and region labelling are per-plane NumPy kernels in
-``mapInPandas`` (planes never need their neighbours); the cohort profile and
+Smoothing, thresholding and region labelling are NumPy kernels on short
+stacks of planes (planes never need their neighbours); the cohort profile and
 the recommended plane range are native aggregates over one row per plane.
 """
 
@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scanlake.operators.plane_stacks import as_lists, map_planes
 from scanlake.operators.volumes import cohort_planes, without_copies
 from scanlake.session import cut_lineage
 from scanlake.sources.tables import read_table
@@ -41,41 +43,27 @@ def gaussian_weights(sigma: float = 2.0, radius: int = 8):
 
 
 def smooth_plane(img, sigma: float = 2.0, radius: int = 8):
-    """Scale to [0, 1] (range + 1e-8) and blur separably with mirrored edges."""
-    import numpy as np
-    if not np.all(np.isfinite(img)):
-        return np.full(img.shape, np.nan)
-    x = (img - img.min()) / (img.max() - img.min() + 1e-8)
-    w = np.asarray(gaussian_weights(sigma, radius))
-    for axis in (0, 1):
-        pad = [(0, 0), (0, 0)]
-        pad[axis] = (radius, radius)
-        p = np.pad(x, pad, mode="symmetric")
-        n = x.shape[axis]
-        acc = np.zeros_like(x)
-        for k, wk in enumerate(w):
-            sl = [slice(None), slice(None)]
-            sl[axis] = slice(k, k + n)
-            acc += wk * p[tuple(sl)]
-        x = acc
-    return x
+    """Scale an image, or each image of a stack, to [0, 1] (range + 1e-8) and blur it separably with mirrored edges."""
+    low, high = img.min(axis=(-2, -1), keepdims=True), img.max(axis=(-2, -1), keepdims=True)
+    with np.errstate(invalid="ignore"):
+        x = (img - low) / (high - low + 1e-8)
+        for axis in (-2, -1):
+            n = x.shape[axis]
+            p = np.take(x, np.pad(np.arange(n), radius, mode="symmetric"), axis=axis)
+            x = np.zeros_like(x)
+            for k, wk in enumerate(gaussian_weights(sigma, radius)):
+                x += wk * (p[..., k:k + n, :] if axis == -2 else p[..., k:k + n])
+    return np.where(np.isfinite(low) & np.isfinite(high), x, np.nan)
 
 
 def smooth_slices(planes: DataFrame, sigma: float = 2.0) -> DataFrame:
     """Every plane min-max scaled and Gaussian-blurred (sigma 2, 17 taps)."""
-    def run(batches):
-        import numpy as np
-        import pandas as pd
-        for pdf in batches:
-            out = [smooth_plane(np.asarray(p, dtype=np.float64).reshape(int(a), int(b)), sigma).ravel()
-                   for p, a, b in zip(pdf.pixels, pdf.nx, pdf.ny)]
-            yield pd.DataFrame({"file_id": pdf.file_id, "z": pdf.z, "nx": pdf.nx, "ny": pdf.ny, "pixels": out})
-    return planes.select("file_id", "z", "nx", "ny", "pixels").mapInPandas(run, SMOOTH_SCHEMA)
+    return map_planes(planes.select("file_id", "z", "nx", "ny", "pixels"),
+                      lambda stack, _rows: {"pixels": as_lists(smooth_plane(stack, sigma))}, SMOOTH_SCHEMA)
 
 
 def otsu_threshold(v, bins: int = 256) -> float:
     """Centre of the bin that maximises the between-class variance (first on ties)."""
-    import numpy as np
     lo, hi = float(v.min()), float(v.max())
     if lo == hi:
         return lo
@@ -91,22 +79,12 @@ def otsu_threshold(v, bins: int = 256) -> float:
 
 def otsu_mask(smoothed: DataFrame) -> DataFrame:
     """Otsu threshold, foreground mask (v > t) and its size for every smoothed plane."""
-    def run(batches):
-        import numpy as np
-        import pandas as pd
-        for pdf in batches:
-            th, cnt, masks = [], [], []
-            for p in pdf.pixels:
-                v = np.asarray(p, dtype=np.float64)
-                if not np.all(np.isfinite(v)):
-                    th.append(None), cnt.append(0), masks.append(np.zeros(v.size, dtype=bool))
-                    continue
-                t = otsu_threshold(v)
-                m = v > t
-                th.append(t), cnt.append(int(m.sum())), masks.append(m)
-            yield pd.DataFrame({"file_id": pdf.file_id, "z": pdf.z, "threshold": th, "mask_count": cnt,
-                                "mask": masks, "nx": pdf.nx, "ny": pdf.ny})
-    return smoothed.mapInPandas(run, MASK_SCHEMA)
+    def run(stack, _rows):
+        thresholds = [otsu_threshold(v.ravel()) if np.isfinite(v).all() else None for v in stack]
+        # nothing is above the missing threshold of a plane that isn't finite
+        masks = stack > np.array([np.inf if t is None else t for t in thresholds])[:, None, None]
+        return {"threshold": thresholds, "mask_count": masks.sum(axis=(1, 2)), "mask": as_lists(masks)}
+    return map_planes(smoothed, run, MASK_SCHEMA)
 
 
 def label_regions(mask) -> list[int]:
@@ -115,7 +93,6 @@ def label_regions(mask) -> list[int]:
     Each row is cut into runs of foreground. Runs of neighbouring rows that touch, corners included, are linked, and
     all runs of a region take the number of its first run.
     """
-    import numpy as np
     edges = np.diff(np.pad(mask, ((0, 0), (1, 1))).astype(np.int8), axis=1)
     (row, begin), end = np.nonzero(edges == 1), np.nonzero(edges == -1)[1]
     wide = mask.shape[1] + 2
@@ -136,17 +113,10 @@ def label_regions(mask) -> list[int]:
 
 def largest_region(masks: DataFrame) -> DataFrame:
     """Area of the largest 8-connected foreground region of each plane, and the region count."""
-    def run(batches):
-        import numpy as np
-        import pandas as pd
-        for pdf in batches:
-            area, regions = [], []
-            for m, a, b in zip(pdf["mask"], pdf.nx, pdf.ny):
-                sizes = label_regions(np.asarray(m, dtype=bool).reshape(int(a), int(b)))
-                area.append(int(max(sizes)) if sizes else 0)
-                regions.append(len(sizes))
-            yield pd.DataFrame({"file_id": pdf.file_id, "z": pdf.z, "area": area, "regions": regions})
-    return masks.select("file_id", "z", "mask", "nx", "ny").mapInPandas(run, REGION_SCHEMA)
+    def run(stack, _rows):
+        sizes = [label_regions(mask) for mask in stack]
+        return {"area": [max(s, default=0) for s in sizes], "regions": [len(s) for s in sizes]}
+    return map_planes(masks.select("file_id", "z", "mask", "nx", "ny"), run, REGION_SCHEMA, voxels="mask")
 
 
 def area_profile(regions: DataFrame) -> DataFrame:
