@@ -29,3 +29,9 @@ def test_planes_that_are_not_finite_blur_to_nan(planes):
     masks = {r["z"]: r for r in segmentation.otsu_mask(segmentation.smooth_slices(planes)).collect()}
     assert masks[3]["threshold"] is None and masks[3]["mask_count"] == 0 and not any(masks[3]["mask"])
     assert all(masks[z]["mask_count"] == sum(np.array(smoothed[z]) > masks[z]["threshold"]) > 0 for z in range(3))
+
+
+def test_regions_of_planes_of_several_sizes(planes):
+    found = {r["z"]: r for r in segmentation.largest_region(segmentation.otsu_mask(segmentation.smooth_slices(planes))).collect()}
+    masks = {r["z"]: r["mask_count"] for r in segmentation.otsu_mask(segmentation.smooth_slices(planes)).collect()}
+    assert [(found[z]["area"], found[z]["regions"]) for z in range(4)] == [(masks[z], 1) for z in range(3)] + [(0, 0)]
