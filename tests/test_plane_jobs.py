@@ -35,3 +35,11 @@ def test_regions_of_planes_of_several_sizes(planes):
     found = {r["z"]: r for r in segmentation.largest_region(segmentation.otsu_mask(segmentation.smooth_slices(planes))).collect()}
     masks = {r["z"]: r["mask_count"] for r in segmentation.otsu_mask(segmentation.smooth_slices(planes)).collect()}
     assert [(found[z]["area"], found[z]["regions"]) for z in range(4)] == [(masks[z], 1) for z in range(3)] + [(0, 0)]
+
+
+def test_range_from_planes(planes):
+    regions = segmentation.largest_region(segmentation.otsu_mask(segmentation.smooth_slices(planes)))
+    areas = {r["z"]: r["area"] for r in regions.collect()}
+    row = segmentation.recommend_slice_range(segmentation.area_profile(regions)).first()
+    near = [z for z, area in areas.items() if area > 0.7 * max(areas.values())]
+    assert (row["peak_area"], row["first_z"], row["last_z"]) == (max(areas.values()), min(near), max(near))
