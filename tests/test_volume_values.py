@@ -1,5 +1,7 @@
 """Volume, plane and region operators against direct NumPy calculations on small random volumes."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -133,3 +135,19 @@ def test_repeated_planes_are_dropped_in_place(spark, planes, tmp_path):
     found = volumes.cohort_planes(spark, str(tmp_path))
     assert sorted(map(str, found.collect())) == want == sorted(map(str, volumes.cohort_planes(spark, str(tmp_path), most_repeats=1).collect()))
     assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_slice_dataset_moves_voxels_once_an_axis(spark, capsys):
+    planes = spark.createDataFrame([(1, "a", 0, 2, 2, 1, [1.0, 2.0, 3.0, 4.0])], SCHEMA)
+    labels = spark.createDataFrame([("A", 1)], "scan_id string, label int")
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # labels of a large cohort are too many to broadcast
+    try:
+        for axis in (0, 1, 2):
+            found = volumes.slice_dataset(planes, labels, axes=(axis,))
+            found.explain("formatted")
+            exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+            assert sum("pixels" in columns for columns in exchanges) == 1
+            assert {r["label"] for r in found.collect()} == {1}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
