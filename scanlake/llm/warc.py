@@ -71,9 +71,12 @@ def follow_chain(offsets: np.ndarray, successors: np.ndarray) -> np.ndarray:
 
 
 def _chunks(spark: SparkSession, folder: str) -> DataFrame:
-    """What stands between markers, with its file, the split that it was read from and a hash."""
+    """What stands between markers, with its hash, its file and the split that it was read from.
+
+    Files go by a hash of their path, as every row of the later joins repeats it.
+    """
     read = spark.read.option("lineSep", MARKER).text(folder)
-    return read.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
+    return read.select(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
                        F.monotonically_increasing_id().alias("no"), F.xxhash64("value").alias("hash"), "value")
 
 
@@ -116,7 +119,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         return of_file[["file", "no"]].assign(offset=offsets, owner=owner)
 
     chain = (found.select("file", "split", "no", "size", "length").groupBy("file")
-             .applyInPandas(boundaries, "file string, no bigint, offset bigint, owner bigint"))
+             .applyInPandas(boundaries, "file bigint, no bigint, offset bigint, owner bigint"))
     placed = cut_lineage(found.join(chain, ["file", "no"]))
     records = placed.where(F.col("offset") == F.col("owner"))
     broken = records.where("digest is null").select("file", "owner")

@@ -12,7 +12,7 @@ import pytest
 
 from scanlake.llm.html_text import PageTree, choose_blocks, extract_text
 from scanlake.llm.url_filter import filter_urls
-from scanlake.llm.warc import END, MARKER, read_archives, write_archives
+from scanlake.llm.warc import _chunks, END, MARKER, read_archives, write_archives
 
 
 @pytest.mark.parametrize("split", ["128m", "700"])
@@ -34,6 +34,16 @@ def test_archive_round_trip(spark, tmp_path, split):
     assert {k: r.refers_to for k, r in found.items() if r.record_type == "revisit"} == {1: 2, 3: 6}
 
 
+def test_archive_rows_do_not_repeat_the_path(spark, tmp_path):
+    pages = spark.createDataFrame([(k, "http://a.example/", "<p>a</p>") for k in range(40)], "page_id long, url string, html string")
+    sizes = []
+    for name in ("a", "a" * 200):
+        write_archives(pages.coalesce(1), f"{tmp_path}/{name}")
+        kept = _chunks(spark, f"{tmp_path}/{name}").drop("value").toArrow()
+        sizes.append(kept.nbytes)
+    assert sizes[0] == sizes[1]
+
+
 def test_main_text(spark):
     menu, foot = '<nav><a href="/">Home</a><a href="/b">News</a></nav>', "<footer>&copy; all rights</footer>"
     page = lambda k: f"<html><body>{menu}<article><h1>Title {k}</h1><p>First  part of the\n story &amp; more of it to read.<p>Second <b>part</b> with some more words.</article><div class=\"ad\">Buy now</div>{foot}</body></html>"
