@@ -97,3 +97,15 @@ def test_training_from_the_feature_store_with_balanced_classes(spark, sf01):
     table = {r["model"]: r for r in classification.train_from_feature_store(spark, sf01, balanced=True).collect()}
     assert set(table) == {"logistic_regression", "random_forest", "svm_classifier"}
     assert all(0 <= r[c] <= 1 for r in table.values() for c in ("accuracy", "weighted_f1", "macro_f1"))
+
+
+def test_forest_remembers_nodes_and_predicts_the_same(spark):
+    rows = spark.createDataFrame([(f"s{k}", k % 3, [float(k % 7), float(k * k % 11), float(k % 3 + k % 2)]) for k in range(90)],
+                                 "scan_id string, label int, features array<double>")
+    framed, found = models.ml_frame(rows).cache(), []
+    for remembers in (True, False):
+        pipe, forest = models.forest_pipeline(weights=False)
+        assert forest.getCacheNodeIds()
+        model = pipe.fit(framed, {forest.cacheNodeIds: remembers, forest.numTrees: 10, forest.maxDepth: 8})
+        found.append(sorted(map(str, models.predictions(model, framed).collect())))
+    assert found[0] == found[1]
