@@ -4,6 +4,7 @@ import json
 
 import numpy as np
 import pytest
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 
 from scanlake.operators import evaluation, models, neighbors
 from scanlake.plans import classification
@@ -109,3 +110,50 @@ def test_forest_remembers_nodes_and_predicts_the_same(spark):
         model = pipe.fit(framed, {forest.cacheNodeIds: remembers, forest.numTrees: 10, forest.maxDepth: 8})
         found.append(sorted(map(str, models.predictions(model, framed).collect())))
     assert found[0] == found[1]
+
+
+def test_parts_of_a_forest_vote_like_smaller_forests(spark):
+    from scanlake.operators.forest_sizes import size_scores, size_votes
+    rng = np.random.default_rng(5)
+    rows = spark.createDataFrame([(f"s{k}", k % 3, [float(k % 3 + rng.normal()), float(rng.normal())]) for k in range(240)],
+                                 "scan_id string, label int, features array<double>")
+    framed = models.ml_frame(rows).coalesce(1).cache()
+    pipe, forest = models.forest_pipeline(weights=False)
+    model = pipe.fit(framed, {forest.numTrees: 12, forest.maxDepth: 12}).stages[-1]
+    sizes = [(12, 12), (12, 30), (5, 12), (12, 2)]
+    votes = {r["row"]: r["votes"] for r in size_votes(model, framed, sizes).collect()}
+    whole = [r[0].toArray() for r in model.transform(framed).select("rawPrediction").collect()]
+    assert all(votes[i][0] == pytest.approx(whole[i]) and votes[i][1] == votes[i][0] for i in range(240))
+    first = [sum(v) for v in zip(*(np.array([r[0].toArray() / r[0].toArray().sum() for r in tree.transform(framed).select("rawPrediction").collect()]) for tree in model.trees[:5]))]
+    assert all(votes[i][2] == pytest.approx(first[i]) for i in range(240))
+    # a single tree that sees all features and rows doesn't depend on draws, so it can be compared with a shallow fit
+    single = {forest.numTrees: 1, forest.bootstrap: False, forest.featureSubsetStrategy: "all"}
+    deep, shallow = (pipe.fit(framed, single | {forest.maxDepth: depth}).stages[-1] for depth in (12, 3))
+    cut = {r["row"]: r["votes"][0] for r in size_votes(deep, framed, [(1, 3)]).collect()}
+    assert all(cut[i] == pytest.approx(r[0].toArray()) for i, r in enumerate(shallow.transform(framed).select("rawPrediction").collect()))
+    scorer = MulticlassClassificationEvaluator(labelCol="label_d", metricName="weightedFMeasure")
+    assert size_scores(deep, framed, [(1, 3), (1, 12)]) == pytest.approx([scorer.evaluate(m.transform(framed)) for m in (shallow, deep)])
+
+
+def test_forest_search_fits_one_forest_for_all_sizes(rows, monkeypatch):
+    fitted = []
+    fit = models.Forest._fit
+    monkeypatch.setattr(models.Forest, "_fit", lambda self, data: fitted.append((self.getNumTrees(), self.getMaxDepth())) or fit(self, data))
+    framed = models.stratified_folds(models.ml_frame(rows, weights=True), 2)
+    _, best = models.forest_search(models.fold_parts(framed), trees=(3, 6), depths=(4, 2), leaves=(1,), bootstrap=(True,))
+    assert fitted == [(6, 4)] * 2 and {p.name: v for p, v in best.items()}["numTrees"] in (3, 6)
+
+
+def test_resampled_rows_are_drawn_once(spark, rows, monkeypatch):
+    drawn = spark.sparkContext.accumulator(0)
+
+    def draw(train, _method, _focus):
+        def count(batches):
+            for batch in batches:
+                drawn.add(batch.num_rows)
+                yield batch
+        return train.mapInArrow(count, train.schema), []
+
+    monkeypatch.setattr(classification, "sample_train", draw)
+    parts = classification.resampled_parts(rows.select(rows["scan_id"].alias("id"), "label", "features"), "smote", None)
+    assert drawn.value == sum(train.count() for train, _ in parts)
