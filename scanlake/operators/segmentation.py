@@ -116,7 +116,7 @@ def largest_region(masks: DataFrame) -> DataFrame:
     def run(stack, _rows):
         sizes = [label_regions(mask) for mask in stack]
         return {"area": [max(s, default=0) for s in sizes], "regions": [len(s) for s in sizes]}
-    return map_planes(masks.select("file_id", "z", "mask", "nx", "ny"), run, REGION_SCHEMA, voxels="mask")
+    return map_planes(masks, run, REGION_SCHEMA, voxels="mask")
 
 
 def area_profile(regions: DataFrame) -> DataFrame:

@@ -43,3 +43,10 @@ def test_range_from_planes(planes):
     row = segmentation.recommend_slice_range(segmentation.area_profile(regions)).first()
     near = [z for z, area in areas.items() if area > 0.7 * max(areas.values())]
     assert (row["peak_area"], row["first_z"], row["last_z"]) == (max(areas.values()), min(near), max(near))
+
+
+def test_works_on_planes_share_a_worker(planes):
+    regions = segmentation.largest_region(segmentation.otsu_mask(segmentation.smooth_slices(planes)))
+    assert regions._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    apart = segmentation.otsu_mask(segmentation.smooth_slices(planes)).select("file_id", "z", "mask", "nx", "ny")
+    assert sorted(regions.collect()) == sorted(segmentation.largest_region(apart).collect())
