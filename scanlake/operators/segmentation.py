@@ -87,8 +87,8 @@ def otsu_mask(smoothed: DataFrame) -> DataFrame:
     return map_planes(smoothed, run, MASK_SCHEMA)
 
 
-def label_regions(mask) -> list[int]:
-    """Sizes of the 8-connected regions of a boolean image.
+def find_regions(mask) -> tuple[np.ndarray, np.ndarray]:
+    """First row and size of each 8-connected region of a boolean image.
 
     Each row is cut into runs of foreground. Runs of neighbouring rows that touch, corners included, are linked, and
     all runs of a region take the number of its first run.
@@ -108,14 +108,24 @@ def label_regions(mask) -> list[int]:
         np.minimum.at(region, high, low)
         while (region != region[region]).any():
             region = region[region]
-    return np.bincount(region, end - begin).astype(int)[np.unique(region)].tolist()
+    found = np.unique(region)
+    return row[found], np.bincount(region, end - begin).astype(int)[found]
+
+
+def label_regions(mask) -> list[int]:
+    """Sizes of the 8-connected regions of a boolean image."""
+    return find_regions(mask)[1].tolist()
 
 
 def largest_region(masks: DataFrame) -> DataFrame:
     """Area of the largest 8-connected foreground region of each plane, and the region count."""
     def run(stack, _rows):
-        sizes = [label_regions(mask) for mask in stack]
-        return {"area": [max(s, default=0) for s in sizes], "regions": [len(s) for s in sizes]}
+        # one tall image, where an empty row keeps the planes apart
+        tall = np.pad(stack, ((0, 0), (0, 1), (0, 0)))
+        row, size = find_regions(tall.reshape(-1, stack.shape[2]))
+        plane, area = row // tall.shape[1], np.zeros(len(stack), int)
+        np.maximum.at(area, plane, size)
+        return {"area": area, "regions": np.bincount(plane, minlength=len(stack))}
     return map_planes(masks, run, REGION_SCHEMA, voxels="mask")
 
 

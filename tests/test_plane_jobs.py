@@ -50,3 +50,12 @@ def test_works_on_planes_share_a_worker(planes):
     assert regions._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
     apart = segmentation.otsu_mask(segmentation.smooth_slices(planes)).select("file_id", "z", "mask", "nx", "ny")
     assert sorted(regions.collect()) == sorted(segmentation.largest_region(apart).collect())
+
+
+def test_regions_of_neighbouring_planes_stay_apart(spark):
+    rng = np.random.default_rng(4)
+    masks = [rng.random((9, 7)) < share for share in (0.5, 1.1, 0.3, -1, 0.6)]
+    rows = spark.createDataFrame([(1, z, 9, 7, m.ravel().tolist()) for z, m in enumerate(masks)], "file_id long, z int, nx int, ny int, mask array<boolean>")
+    found = {r["z"]: (r["area"], r["regions"]) for r in segmentation.largest_region(rows.coalesce(1)).collect()}
+    sizes = [segmentation.label_regions(m) for m in masks]
+    assert found == {z: (max(s, default=0), len(s)) for z, s in enumerate(sizes)}
