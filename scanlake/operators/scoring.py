@@ -111,8 +111,8 @@ def _accuracy(pred: DataFrame) -> float:
     return pred.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
 
 
-def _fit_predict(name: str, train: DataFrame, evals: list[DataFrame]) -> list[float]:
-    """Default-parameter model fitted on ``train``; accuracy on each frame of ``evals``.
+def _fit_predict(name: str, train: DataFrame, evals: list[DataFrame], fitted=None) -> list[float]:
+    """Default-parameter model fitted on ``train``, unless it is given as ``fitted``; accuracy on each frame of ``evals``.
 
     A small ``train`` may lack classes: the model then knows only those it has seen, and always names a single one.
     """
@@ -136,7 +136,9 @@ def _fit_predict(name: str, train: DataFrame, evals: list[DataFrame]) -> list[fl
         pipe, rf = models.forest_pipeline(weights=False)
         params = {rf.numTrees: 100}
     coded = train.withColumn("label", F.array_position(classes, F.col("label")).cast("int") - 1)
-    if name == "svm_classifier":
+    if fitted is not None:
+        m = fitted
+    elif name == "svm_classifier":
         m = models.svm_classifier(coded, coded, (1,), ("rbf",), ("scale",), balanced=False)[1]
     else:
         m = pipe.fit(models.ml_frame(coded), params)
@@ -144,6 +146,22 @@ def _fit_predict(name: str, train: DataFrame, evals: list[DataFrame]) -> list[fl
     return [_accuracy(models.predictions(m, models.ml_frame(e)).withColumn("prediction", named)) for e in evals]
 
 
+def _fit_machines(ranked: DataFrame, sizes: list[int]) -> dict:
+    """Support vector machines by (part, size), all fitted in the same passes over the rows; none for rows of a single class.
+
+    They number the classes of their rows from 0, like the models of ``_fit_predict``.
+    """
+    from scanlake.operators.models import svm_side_by_side
+    chosen = ranked.select("part", "scan_id", "label", "features", F.explode(F.filter(F.array(*map(F.lit, sizes)), lambda n: F.col("_r") <= n)).alias("size"))
+    seen = chosen.groupBy("part", "size").agg(F.sort_array(F.collect_set("label")).alias("classes")).where("size(classes) > 1").orderBy("part", "size").collect()
+    keys = [(r["part"], r["size"]) for r in seen]
+    known = ranked.sparkSession.createDataFrame([(i, *key, r["classes"]) for i, (key, r) in enumerate(zip(keys, seen))],
+                                                "search int, part int, size int, classes array<int>")
+    coded = chosen.join(F.broadcast(known), ["part", "size"]).select(
+        "search", "scan_id", (F.array_position("classes", F.col("label")) - 1).cast("int").alias("label"), "features")
+    return {keys[search]: model for search, model in svm_side_by_side(coded).items()} if keys else {}
+
+
 def learning_curve(rows: DataFrame, models=CURVE_MODELS, fractions=FRACTIONS, n_folds: int = 5,
                    seed: int = 42, parallelism: int = 8) -> DataFrame:
     """Mean and population std over stratified folds of train and validation accuracy per (model, fraction).
@@ -170,11 +188,17 @@ def learning_curve(rows: DataFrame, models=CURVE_MODELS, fractions=FRACTIONS, n_
         model, fraction, size, part = job
         train, validation = held[part, size], held[part, 0]
         try:
-            return (*job, *_fit_predict(model, train, [train, validation]))
+            return (*job, *_fit_predict(model, train, [train, validation], machines.get((part, size)) if model == "svm_classifier" else None))
         except Exception as reason:
             log.warning("%s can't be fitted on %d rows of fold %d: %s", model, size, part, reason)
             return (*job, None, None)
 
+    machines = {}
+    if "svm_classifier" in models:
+        try:
+            machines = _fit_machines(ranked, sorted({n for _, n in sizes}))
+        except Exception as reason:  # fit each on its own, so that only those that fail are missing
+            log.warning("machines can't be fitted together: %s", reason)
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         wanted = sorted({(part, size) for part in range(k) for size in (0, *(n for _, n in sizes))})
         held = dict(zip(wanted, pool.map(subset, wanted)))

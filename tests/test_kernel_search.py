@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
+from scanlake.operators import kernel_svm, scoring
 from scanlake.operators.kernel_svm import KernelMap, minimise
 from scanlake.operators.models import ml_frame, predictions, svm_classifier
 
@@ -48,3 +49,15 @@ def test_three_classes_on_a_line(spark):
     rows = spark.createDataFrame([(f"s{k:03d}", k % 3, [k % 3 * 4 + k / 100, 1.0]) for k in range(90)], "scan_id string, label int, features array<double>")
     found, model = svm_classifier(rows, rows, (1,), ("linear",), balanced=False)
     assert found.where("prediction = label").count() >= 85 and model.stages[0].getOrDefault("kernel") == "linear"
+
+
+def test_learning_curve_fits_all_machines_in_the_same_passes(spark, monkeypatch):
+    rng, searches = np.random.default_rng(4), []
+    monkeypatch.setattr(kernel_svm, "minimise", lambda *a, **k: searches.append(1) or minimise(*a, **k))
+    rows = spark.createDataFrame([(f"s{k:03d}", k % 3, (rng.normal(size=2) + k % 3).tolist()) for k in range(120)], "scan_id string, label int, features array<double>")
+    together = scoring.learning_curve(rows, ("svm_classifier",), (0.4, 1.0), n_folds=2).orderBy("size").collect()
+    assert len(searches) == 1
+    monkeypatch.setattr(scoring, "_fit_machines", lambda *_: {})
+    alone = scoring.learning_curve(rows, ("svm_classifier",), (0.4, 1.0), n_folds=2).orderBy("size").collect()
+    assert len(searches) == 5 and [r[1:3] for r in together] == [r[1:3] for r in alone]
+    assert np.allclose([r[3:] for r in together], [r[3:] for r in alone], atol=0.02)
