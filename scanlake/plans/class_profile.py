@@ -24,7 +24,7 @@ def class_profile(slices: DataFrame, labels: DataFrame) -> DataFrame:
     lab = labels.select("scan_id", "label")
     keep = (slices.select("file_id", norm_id("scan_id").alias("scan_id")).distinct()
                   .join(lab, "scan_id").select("file_id", "label"))
-    planes = volumes(slices.join(keep.select("file_id"), "file_id", "left_semi"))
+    planes = volumes(slices).join(keep.select("file_id"), "file_id", "left_semi")
     feats = statistical_features(planes, [1, 3]).filter(F.col("feature").isin(PROFILE_FEATURES))
     wide = feats.groupBy("file_id").pivot("feature", PROFILE_FEATURES).agg(F.first("value"))
     j = keep.join(wide, "file_id", "left")

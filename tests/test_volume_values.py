@@ -5,6 +5,7 @@ import re
 import numpy as np
 import pytest
 
+from scanlake import session
 from scanlake.operators import features, segmentation, volumes
 
 SCHEMA = "file_id long, scan_id string, z int, nx int, ny int, nz int, pixels array<double>"
@@ -151,3 +152,12 @@ def test_slice_dataset_moves_voxels_once_an_axis(spark, capsys):
             assert {r["label"] for r in found.collect()} == {1}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+
+
+def test_more_voxels_are_shuffled_to_more_tasks(planes, monkeypatch):
+    few = volumes.volumes(planes)
+    monkeypatch.setattr(session, "BYTES_A_TASK", 64)
+    voxels = sum(r["nx"] * r["ny"] for r in planes.collect())
+    many = volumes.volumes(planes)
+    assert many.rdd.getNumPartitions() == -(-8 * voxels // 64) > 8
+    assert sorted(map(str, many.collect())) == sorted(map(str, few.collect()))
