@@ -27,19 +27,37 @@ def base32(hex_digest: Column) -> Column:
     return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
+def _parted(rows: DataFrame, copied: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose digest is surely not in ``copied``, and the others, told without a shuffle.
+
+    Every digest has a place in bitmaps of 8 MB in all, where those of ``copied`` are marked. Many marks only make the
+    second part larger.
+    """
+    place = F.pmod(F.xxhash64("digest"), F.lit(2 ** 26))
+    place = {"block": F.shiftright(place, 15), "bit": place.bitwiseAND(2 ** 15 - 1)}
+    marks = copied.select(*[c.alias(name) for name, c in place.items()]).groupBy("block").agg(F.bitmap_construct_agg("bit").alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", (F.shiftright("bit", 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(F.getbit(byte, F.col("bit").bitwiseAND(7).cast("int")) == 1, F.lit(False))
+    placed = rows.withColumns(place).join(F.broadcast(marks), "block", "left")
+    return placed.where(~marked).select(rows.columns), placed.where(marked).select(rows.columns)
+
+
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, records_per_file: int = 50_000) -> None:
     """Write a record per page into WARC files of ``folder``, which must not exist.
 
     Of pages with equal payloads of ``least_bytes`` or more, the one with the largest page_id is a response and the
     others are revisits that name it. A null html is an empty payload; a null url is left out. Repeated rows of the
     page that stays are responses too. Columns other than page_id, url and html are ignored.
+
+    Only digests are shuffled to find the copies. Payloads without a copy are written where they are read.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
     rows = pages.select(F.col("page_id").cast("bigint").alias("page_id"), F.regexp_replace(F.col("url").cast("string"), r"\s+", "%20").alias("url"),
                         payload.alias("payload"), F.sha1(payload.cast("binary")).alias("digest"), F.octet_length(payload).alias("size"))
-    first = (rows.where(F.col("size") >= least_bytes).groupBy("digest", "size")
-             .agg(F.max("page_id").alias("kept_id"), F.count("*").alias("copies")).where("copies > 1").drop("copies"))
-    rows = rows.join(first, ["digest", "size"], "left")
+    first = cut_lineage(rows.where(F.col("size") >= least_bytes).groupBy("digest", "size")
+                        .agg(F.max("page_id").alias("kept_id"), F.count("*").alias("copies")).where("copies > 1").drop("copies"))
+    alone, others = _parted(rows, first)
+    rows = alone.withColumn("kept_id", F.lit(None).cast("bigint")).unionByName(others.join(first, ["digest", "size"], "left"))
     revisit = F.coalesce(~F.col("page_id").eqNullSafe(F.col("kept_id")) & F.col("kept_id").isNotNull(), F.lit(False))
     line = lambda name, value: F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit(BREAK)), F.lit(""))
     urn = lambda page_id: F.concat(F.lit(f"<{PAGE}"), page_id.cast("string"), F.lit(">"))

@@ -3,12 +3,14 @@
 import base64
 import hashlib
 import itertools
+import re
 import time
 from datetime import datetime
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from scanlake.llm.html_text import PageTree, choose_blocks, extract_text
 from scanlake.llm.url_filter import filter_urls
@@ -44,6 +46,15 @@ def test_archive_rows_do_not_repeat_the_path(spark, tmp_path):
     assert sizes[0] == sizes[1]
 
 
+def test_payloads_without_a_copy_are_written_where_they_are_read(spark, tmp_path):
+    html = [f"<p>{k}</p>" for k in range(60)] + ["<p>copied</p>"] * 3
+    pages = spark.createDataFrame(list(enumerate(html)), "page_id long, html string").withColumn("url", F.lit("http://a.example/"))
+    write_archives(pages.coalesce(1), str(tmp_path / "a"))
+    written = [re.findall(r"Record-ID: <urn:page:(\d+)>", f.read_text()) for f in sorted((tmp_path / "a").glob("part-*"))]
+    assert [int(k) for k in written[0] if int(k) < 60] == list(range(60))
+    assert {r.page_id: r.refers_to for r in read_archives(spark, str(tmp_path / "a")).collect()} == {k: 62 if k in (60, 61) else None for k in range(63)}
+
+
 def test_main_text(spark):
     menu, foot = '<nav><a href="/">Home</a><a href="/b">News</a></nav>', "<footer>&copy; all rights</footer>"
     page = lambda k: f"<html><body>{menu}<article><h1>Title {k}</h1><p>First  part of the\n story &amp; more of it to read.<p>Second <b>part</b> with some more words.</article><div class=\"ad\">Buy now</div>{foot}</body></html>"
