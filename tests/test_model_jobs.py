@@ -144,6 +144,15 @@ def test_forest_search_fits_one_forest_for_all_sizes(rows, monkeypatch):
     assert fitted == [(6, 4)] * 2 and {p.name: v for p, v in best.items()}["numTrees"] in (3, 6)
 
 
+def test_forest_search_packs_rows_into_few_tasks(rows, monkeypatch):
+    tasks = []
+    fit = models.Forest._fit
+    monkeypatch.setattr(models.Forest, "_fit", lambda self, data: tasks.append(data.rdd.getNumPartitions()) or fit(self, data))
+    framed = models.ml_frame(rows, weights=True)
+    models.forest_search([(framed.repartition(6), framed)], trees=(2,), depths=(2,), leaves=(1,), bootstrap=(True,))
+    assert tasks == [1]
+
+
 def test_resampled_rows_are_drawn_once(spark, rows, monkeypatch):
     drawn = spark.sparkContext.accumulator(0)
 
