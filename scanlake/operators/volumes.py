extract_patches: cut tiles as slices of their plane in compiled code

Symptom: extract_patches spent 2307 CPU seconds per input GB, nearly all of it in the JVM.
Evidence: Every tile got its own copy of the whole plane, and a lambda that Spark interprets looked up each voxel; that stage took 200 s of JVM CPU for 46,335 planes.
Fix: A tile joins p slices of its plane, which Spark compiles together with the explode; planes with missing voxels are completed once, before they are cut.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1747 -> 436 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 173 -> 29 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 7616 -> 1847 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 5.41 GB, longest task 148 -> 41 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 1513 -> 497 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 130 -> 33 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -301,17 +301,23 @@ def intensity_histogram(counts: DataFrame) -> DataFrame:
 
 
 def extract_patches(planes: DataFrame, p: int = 4) -> DataFrame:
-    """Non-overlapping p x p tiles in row-major order, each flattened x-outer, y-inner."""
-    ok = planes.filter((F.col("nx") % p == 0) & (F.col("ny") % p == 0))
+    """Non-overlapping p x p tiles in row-major order, each flattened x-outer, y-inner.
+
+    A tile joins p slices of its plane. A plane without all its voxels is an error under ANSI rules, else nulls stand for
+    the missing ones; nulls also stand for those of a plane without pixels.
+    """
     tiles_y = (F.col("ny") / p).cast("int")
     n_tiles = (F.col("nx") / p).cast("int") * tiles_y
+    voxels = F.col("nx") * F.col("ny")
+    whole = F.when(voxels.between(1, F.size("pixels")), F.col("pixels")).otherwise(
+        F.transform(F.sequence(F.lit(0), voxels - 1), lambda q: F.col("pixels")[q]))
+    ok = planes.filter((F.col("nx") % p == 0) & (F.col("ny") % p == 0)).withColumn("pixels", whole)
     t = ok.select("file_id", "z", "ny", "pixels", F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias("patch"),
                   tiles_y.alias("_ty"))
     i = (F.col("patch") / F.col("_ty")).cast("int")
     j = F.col("patch") % F.col("_ty")
-    px = F.transform(F.sequence(F.lit(0), F.lit(p * p - 1)),
-                     lambda q: F.col("pixels")[(i * p + (q / p).cast("int")) * F.col("ny") + j * p + q % p])
-    return t.select("file_id", "z", F.col("patch").cast("int"), px.alias("pixels"))
+    lines = [F.slice("pixels", (i * p + x) * F.col("ny") + j * p + 1, p) for x in range(p)]
+    return t.select("file_id", "z", F.col("patch").cast("int"), F.concat(*lines).alias("pixels"))
 
 
 # Queries ------------------------------------------------------------------------------

@@ -84,6 +84,18 @@ def test_plane_statistics_scaling_patches_and_histograms(planes, cubes):
                 assert np.allclose([bins[file, z, b]["density"] for b in range(7)], np.histogram(image, 7, density=True)[0])
 
 
+def test_tiles_are_cut_in_compiled_code_and_keep_gaps(spark):
+    """A tile must not cost a copy of its plane, nor a call for every voxel."""
+    rows = [(1, "S", 0, 2, 4, 2, [0.0, None, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0]), (1, "S", 1, 2, 4, 2, None), (2, "S", 0, 3, 4, 1, [0.0] * 12), (3, "S", 0, None, 4, 1, [0.0] * 4)]
+    tiles = volumes.extract_patches(spark.createDataFrame(rows, SCHEMA), 2)
+    assert re.match(r"\*\(\d+\) Project .*\n\+- \*\(\d+\) (Project .*\n +\+- \*\(\d+\) )?Generate", tiles._jdf.queryExecution().executedPlan().toString())
+    assert {k: r["pixels"] for k, r in by_plane(tiles, "file_id", "z", "patch").items()} == {
+        (1, 0, 0): [0, None, 4, 5], (1, 0, 1): [2, 3, 6, 7], (1, 1, 0): [None] * 4, (1, 1, 1): [None] * 4}
+    short = spark.createDataFrame([(1, "S", 0, 2, 4, 1, [0.0] * 7)], SCHEMA)
+    with pytest.raises(Exception, match="INVALID_ARRAY_INDEX"):
+        volumes.extract_patches(short, 2).collect()
+
+
 def test_sampled_plane_numbers(spark):
     one = spark.createDataFrame([(1, "S", 0, 4, 5, 30, [0.0])], SCHEMA)
     found = lambda **how: {a: sorted(r["idx"] for r in volumes.sample_planes(one, **how).collect() if r["axis"] == a) for a in range(3)}
